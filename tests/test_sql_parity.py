@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duck_for
-from vetlake.operators import activity, logs
+from vetlake.operators import activity, extract, logs, pii
 
 CASES = [
     ("diagnosis_frequency", activity.run_diagnosis_frequency, activity.DIAGNOSIS_FREQUENCY_SQL),
@@ -18,6 +18,9 @@ CASES = [
     ("refresh_pet_weights", lambda s, r: logs.refresh_pet_weights(
         *[__import__("vetlake.sources.tables", fromlist=["x"]).read_table(s, r, n)
           for n in ("pets", "daily_logs")]), logs.REFRESH_PET_WEIGHTS_SQL),
+    ("extract_events", extract.run_extract_events, extract.EXTRACT_EVENTS_SQL),
+    ("pii_findings", pii.run_pii_findings, pii.PII_FINDINGS_SQL),
+    ("pii_exposure_summary", pii.run_pii_exposure_summary, pii.PII_EXPOSURE_SUMMARY_SQL),
     ("frequent_symptom_terms", logs.run_frequent_symptom_terms, logs.FREQUENT_SYMPTOM_TERMS_SQL),
 ]
 

@@ -228,3 +228,14 @@ SELECT term, entries, CAST(rank AS INTEGER) AS rank FROM (
   SELECT term, entries, row_number() OVER (ORDER BY entries DESC, term ASC) AS rank FROM c)
 WHERE rank <= 20
 """
+
+
+def run_refresh_pet_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshed weights; the rewritten pet registry goes to a fresh run folder."""
+    from vetlake.session import scratch_dir
+    from vetlake.sources import sinks
+    refreshed = refreshed_pets(read_table(spark, root, "pets"),
+                               read_table(spark, root, "daily_logs"))
+    out = scratch_dir(spark, "refresh_pet_weights")
+    sinks.write_table(refreshed.drop("from_log"), out + "/pets", cluster_by=("pet_id",))
+    return refreshed.select("pet_id", "weight_kg", "from_log")
