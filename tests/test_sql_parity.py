@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duck_for
-from vetlake.operators import activity, extract, logs, pii
+from vetlake.operators import activity, extract, history, logs, pii
 
 CASES = [
     ("diagnosis_frequency", activity.run_diagnosis_frequency, activity.DIAGNOSIS_FREQUENCY_SQL),
@@ -21,6 +21,12 @@ CASES = [
     ("extract_events", extract.run_extract_events, extract.EXTRACT_EVENTS_SQL),
     ("pii_findings", pii.run_pii_findings, pii.PII_FINDINGS_SQL),
     ("pii_exposure_summary", pii.run_pii_exposure_summary, pii.PII_EXPOSURE_SUMMARY_SQL),
+    ("full_timeline", history.run_full_timeline, history.FULL_TIMELINE_SQL),
+    ("event_sources", history.run_event_sources, history.EVENT_SOURCES_SQL),
+    ("medications_at_event", history.run_medications_at_event, history.MEDICATIONS_AT_EVENT_SQL),
+    ("medication_courses", history.run_medication_courses, history.MEDICATION_COURSES_SQL),
+    ("dedupe_health_events", history.run_dedupe_health_events, history.DEDUPE_HEALTH_EVENTS_SQL),
+    ("triage_outcomes", history.run_triage_outcomes, history.TRIAGE_OUTCOMES_SQL),
     ("frequent_symptom_terms", logs.run_frequent_symptom_terms, logs.FREQUENT_SYMPTOM_TERMS_SQL),
 ]
 

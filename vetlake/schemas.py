@@ -29,7 +29,17 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        """Column names in order, read from the DDL without a Spark session."""
+        names, depth, start = [], 0, 0
+        for i, ch in enumerate(self.ddl + ","):
+            if ch == "<":
+                depth += 1
+            elif ch == ">":
+                depth -= 1
+            elif ch == "," and depth == 0:
+                names.append(self.ddl[start:i].split()[0])
+                start = i + 1
+        return names
 
 
 PETS = TableSpec(
