@@ -36,20 +36,28 @@ def hash_codes(text) -> Column:
     return F.transform(tokens(text), _signed_code)
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda variable)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def hash_sums(codes: Column) -> Column:
-    """64 signed counts from the signed codes, in one pass over the codes."""
-    zero = F.array_repeat(F.lit(0), VECTOR_DIM)
-    return F.aggregate(
-        codes, zero,
-        lambda acc, c: F.transform(
-            acc, lambda v, j: v + F.when(F.abs(c) == j + 1, F.signum(c).cast("int")).otherwise(0)))
+    """64 signed counts from the signed codes.  Component j counts codes
+    equal to -(j+1) and j+1 with native ``array_remove`` passes, so no
+    per-token lambda runs here."""
+    def sums(c: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(VECTOR_DIM)), lambda j: (
+            F.size(F.array_remove(c, -j)) - F.size(F.array_remove(c, j))))
+    return _bind(codes, sums)
 
 
 def unit_float_vector(sums: Column) -> Column:
     """array<float> of sums / norm, or NULL for a zero (or NULL) vector."""
-    norm = F.sqrt(F.aggregate(sums, F.lit(0.0).cast("double"),
-                              lambda a, x: a + x.cast("double") * x.cast("double")))
-    return F.when(norm > 0, F.transform(sums, lambda x: (x / norm).cast("float")))
+    def scaled(v: Column) -> Column:
+        norm = F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"),
+                                  lambda a, x: a + x.cast("double") * x.cast("double")))
+        return F.when(norm > 0, F.transform(v, lambda x: (x / norm).cast("float")))
+    return _bind(sums, scaled)
 
 
 def embed_text(text) -> Column:

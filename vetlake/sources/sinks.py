@@ -116,6 +116,15 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str,
         write_table(staged, path, partition_by, cluster_by)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared area and read it
+    back: a reusable intermediate with a short lineage, computed by one job."""
+    from vetlake.session import scratch_dir
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def make_dirs(path: str) -> None:
     if "://" not in path:
         os.makedirs(local_path(path), exist_ok=True)
