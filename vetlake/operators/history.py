@@ -80,22 +80,28 @@ def prescription_months(medications: DataFrame, horizon) -> DataFrame:
                     F.explode(months).alias("month"))
 
 
-def medications_at_event(events: DataFrame, medications: DataFrame) -> DataFrame:
-    """For each event, the prescriptions covering its date: count and sorted
-    distinct normalised names."""
-    horizon = events.agg(F.max("event_date")).first()[0]
+def prescriptions_on(points: DataFrame, medications: DataFrame, id_col: str,
+                     date_col: str) -> DataFrame:
+    """For each (``id_col``, pet_id, ``date_col``) point, the prescriptions
+    of that pet covering the date: ``active_count`` and the sorted distinct
+    normalised ``medication_names``."""
+    horizon = points.agg(F.max(date_col)).first()[0]
     horizon = F.lit(horizon).cast("date") if horizon is not None else F.col("start_date")
     spans = prescription_months(medications, horizon)
-    ev = events.select("event_id", "pet_id", "event_date",
-                       _month_index(F.col("event_date")).alias("month"))
-    covers = ((spans["start_date"] <= ev["event_date"])
-              & (spans["end_date"].isNull() | (spans["end_date"] >= ev["event_date"])))
-    joined = ev.join(spans, (ev["pet_id"] == spans["pet_id"]) & (ev["month"] == spans["month"])
+    pt = points.select(id_col, "pet_id", date_col, _month_index(F.col(date_col)).alias("month"))
+    covers = ((spans["start_date"] <= pt[date_col])
+              & (spans["end_date"].isNull() | (spans["end_date"] >= pt[date_col])))
+    joined = pt.join(spans, (pt["pet_id"] == spans["pet_id"]) & (pt["month"] == spans["month"])
                      & covers, "left")
-    out = joined.groupBy(ev["event_id"], ev["pet_id"], ev["event_date"]).agg(
+    return joined.groupBy(pt[id_col], pt["pet_id"], pt[date_col]).agg(
         F.count(spans["medication_id"]).alias("active_count"),
         F.sort_array(F.collect_set(norm_lower(spans["name"]))).alias("medication_names"))
-    return out
+
+
+def medications_at_event(events: DataFrame, medications: DataFrame) -> DataFrame:
+    """For each event, the prescriptions covering its date: count and sorted
+    distinct normalised names."""
+    return prescriptions_on(events, medications, "event_id", "event_date")
 
 
 def medication_courses(medications: DataFrame) -> DataFrame:
