@@ -25,10 +25,15 @@ from vetlake.session import local_path, shared_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds data files or partition folders.  (A dynamic
+    partition overwrite writes no ``_SUCCESS`` marker, so it cannot be used.)"""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(hpath))
 
 
 def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -69,7 +74,9 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str] | s
     fresh = df.dropDuplicates(keys)
     existing = read_existing(spark, path)
     if existing is not None:
-        fresh = fresh.join(existing.select(*keys), keys, "left_anti")
+        # Stage the new rows first: a job must not append to a table it is
+        # still reading, or rows can be lost.
+        fresh = materialize(fresh.join(existing.select(*keys), keys, "left_anti"), "append-stage")
     write_table(fresh, path, partition_by, cluster_by,
                 mode="append" if existing is not None else "overwrite")
 
