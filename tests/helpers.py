@@ -66,4 +66,14 @@ def assert_same_rows(df, con, sql, digits=6, ordered=False):
         got = sorted(got, key=_key)
         want = sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert _close(g, w, 10.0 ** -digits), f"row {i}: {g} != {w}"
+
+
+def _close(a, b, tol) -> bool:
+    """Equal, with floats allowed to differ by one unit in the last kept
+    digit (sums of doubles depend on their order)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * 1.0000001
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
