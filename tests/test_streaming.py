@@ -78,7 +78,6 @@ def test_trigger_counts_stream(spark, sf01):
               src, hold, files)
     got = {r.window_start: r for r in jobs.trigger_counts(spark, out + "/state").collect()}
     msgs = read_table(spark, sf01, "trigger_messages").collect()
-    import datetime as dt
     import json
     import base64
     want = {}

@@ -1,6 +1,5 @@
 """Table creation is idempotent; near-duplicate pairs match a full scan."""
 
-import re
 import tempfile
 
 from vetlake.operators import similarity

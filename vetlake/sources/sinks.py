@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vetlake.session import local_path, shared_dir
 
