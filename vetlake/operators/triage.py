@@ -5,8 +5,8 @@ urgency classifier.
 Per-session lookups never pair a session with every record of its pet:
 prescriptions go through calendar-month buckets, and the latest events
 before a session are found by numbering each pet's events in date order
-(a running count over per-day totals) and joining the three numbers below
-the session's position.
+(a two-level running count: within a pet's month, plus the totals of its
+earlier months) and joining the three numbers below the session's position.
 """
 
 from __future__ import annotations
@@ -134,9 +134,18 @@ def recent_events(sessions: DataFrame, events: DataFrame, n: int = RECENT_EVENTS
                            F.lit(None).cast("string").alias("session_id")).unionByName(
         s.select("pet_id", F.col("day").alias("d"), F.lit(0).cast("long").alias("n_day"),
                  "session_id"))
-    w = Window.partitionBy("pet_id").orderBy("d", F.col("session_id").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    marks = marks.withColumn("upto", F.sum("n_day").over(w))
+    # Running event count per pet as a two-level prefix sum: within each
+    # (pet, month), plus the totals of the pet's earlier months, so no window
+    # partition holds more than one month of one pet.
+    marks = marks.withColumn("m", F.year("d") * 12 + F.month("d"))
+    w = Window.partitionBy("pet_id", "m").orderBy("d", F.col("session_id").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    months = marks.groupBy("pet_id", "m").agg(F.sum("n_day").alias("n_month"))
+    earlier = Window.partitionBy("pet_id").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("pet_id", "m", F.coalesce(F.sum("n_month").over(earlier), F.lit(0))
+                           .alias("offset"))
+    marks = marks.withColumn("local", F.sum("n_day").over(w)).join(months, ["pet_id", "m"]) \
+        .withColumn("upto", F.col("local") + F.col("offset"))
     day_start = marks.where(F.col("session_id").isNull()).select(
         "pet_id", F.col("d").alias("event_date"), (F.col("upto") - F.col("n_day")).alias("before"))
     within = Window.partitionBy("pet_id", "event_date").orderBy(F.col("event_id").desc())
