@@ -107,16 +107,32 @@ def medications_at_event(events: DataFrame, medications: DataFrame) -> DataFrame
 def medication_courses(medications: DataFrame) -> DataFrame:
     """Successive prescriptions of one drug merged while each starts on or
     before the day after the course's current end; an open one keeps the
-    course open."""
+    course open.
+
+    The running "course reaches until" date and the running course number
+    are two-level: computed within each (pet, drug, start month) and
+    combined with the totals of earlier months, so no window partition holds
+    more than one month of one pet's prescriptions of a drug."""
     m = medications.where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
     m = m.select("pet_id", norm_lower("name").alias("drug"), "medication_id", "start_date",
-                 "end_date", F.coalesce("end_date", F.lit(OPEN_END).cast("date")).alias("end_k"))
-    order = Window.partitionBy("pet_id", "drug").orderBy("start_date", "end_k", "medication_id")
-    reach = F.max("end_k").over(order.rowsBetween(Window.unboundedPreceding, -1))
+                 "end_date", F.coalesce("end_date", F.lit(OPEN_END).cast("date")).alias("end_k"),
+                 _month_index(F.col("start_date")).alias("m"))
+    key = ["pet_id", "drug"]
+    before = Window.unboundedPreceding
+    in_month = Window.partitionBy(*key, "m").orderBy("start_date", "end_k", "medication_id")
+    by_month = Window.partitionBy(*key).orderBy("m")
+    # Furthest end among earlier months, then among earlier rows of the month.
+    month_max = m.groupBy(*key, "m").agg(F.max("end_k").alias("mx")).withColumn(
+        "prior", F.max("mx").over(by_month.rowsBetween(before, -1)))
+    m = m.join(month_max.select(*key, "m", "prior"), [*key, "m"])
+    reach = F.greatest(F.col("prior"), F.max("end_k").over(in_month.rowsBetween(before, -1)))
     starts = F.when(reach.isNull() | (F.col("start_date") > F.date_add(reach, 1)), 1).otherwise(0)
     m = m.withColumn("new_course", starts)
-    m = m.withColumn("course", F.sum("new_course").over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Course number: starts in earlier months plus starts so far in this month.
+    month_starts = m.groupBy(*key, "m").agg(F.sum("new_course").alias("s")).withColumn(
+        "offset", F.coalesce(F.sum("s").over(by_month.rowsBetween(before, -1)), F.lit(0)))
+    m = m.join(month_starts.select(*key, "m", "offset"), [*key, "m"]).withColumn(
+        "course", F.col("offset") + F.sum("new_course").over(in_month.rowsBetween(before, 0)))
     out = m.groupBy("pet_id", "drug", "course").agg(
         F.min("start_date").alias("course_start"),
         F.max("end_k").alias("end_k"),
