@@ -21,9 +21,8 @@ false hit sends a position to the next round, where its name decides.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,6 +182,41 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     return docs.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<first:bigint,last:bigint>>, kept binary")
 
 
+def cut_texts(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with repeated strings cut out of ``text``; all columns stay,
+    and ``n_chars``, where there is one, is counted anew.
+
+    A cut never splits a character: one that a repeat covers only in part is
+    kept.  Texts without repeats, nulls included, stay as they are; documents
+    of which nothing but white space is left are dropped.
+    """
+    spans = materialize(repeated_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                                       .where("doc_id is not null"), length), "spans")
+    inside = 0b10000000          # the top bits 10 mark the second and later bytes of a character
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for text, own in zip(texts, spans):
+            data, at, parts = text.encode(), 0, []
+            for span in own:
+                first, last = span["first"], span["last"]
+                while first < last and data[first] & 0b11000000 == inside:
+                    first += 1
+                while first < last < len(data) and data[last] & 0b11000000 == inside:
+                    last -= 1
+                parts.append(data[at:first])
+                at = last
+            out.append(b"".join([*parts, data[at:]]).decode())
+        return pd.Series(out)
+
+    found = docs.join(spans.withColumnRenamed("doc_id", "_doc"), docs.doc_id == F.col("_doc"), "left")
+    changed = found.where("spans is not null").withColumn("text", cut("text", "spans")).where(~F.col("text").rlike(r"^\s*$"))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.where("spans is null").select(docs.columns).union(changed.select(docs.columns))
+
+
 def run_remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Cut 100-byte repeats out of the whole ``documents`` table and report
     what was removed and a digest of what remains."""
