@@ -2,25 +2,28 @@
 
 The question is, for every position of every text, whether the ``length``
 bytes that start there also start at an earlier position.  Positions are
-ranked by growing prefixes.  The rank of a prefix is a 64-bit name, made from
-the names of its two halves at growing offsets; Spark sorts the pairs of name
-and position, and only positions whose name occurs twice go on:
-
-1. Short prefixes, at sampled positions only.  In every string of ``length``
-   bytes the smallest-named short piece is its sample, so equal strings have
-   equal samples, and a string whose sample is unique is unique.
-2. Runs of neighbouring positions that share a sample are ranked as one,
-   by the name of all the bytes they cover.  All but the first of equal runs
-   are repeats throughout.
-3. Single positions at full length, for what is left: the first of each kind
-   of run, where other runs have the same sample in other surroundings.
-
-Ranks carried back to the texts as a bitmap of fixed size only spare work: a
+ranked by names of growing pieces; Spark sorts the pairs of name and position,
+and only positions whose name occurs twice go on to a piece twice as long:
+
+1. A third of the length, at sampled positions only.  In every string of
+   ``length`` bytes the smallest-named short piece is its sample, so equal
+   strings have equal samples, and a string whose sample is unique is unique.
+   Neighbouring positions that share a sample form a run.  Runs that cover the
+   same bytes are ranked as one: all but the first are repeats throughout.
+2. Two thirds of the length, on either side of the sample, for the first of
+   each kind of run, where runs of other kinds have the same sample.
+3. Single positions at full length, for what is left.
+
+Each task first ranks what it has gathered itself, so only one position of
+each name leaves it, however common a passage is.  Names that occur twice are
+carried back to the texts as bitmaps of fixed size.  These only spare work: a
 false hit sends a position to the next round, where its name decides.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,13 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetlake.llm.spark_tools import bitmap_of, in_bitmap
-from vetlake.llm.words import Texts, prefix_hashes, slices, span_hashes, texts_of
+from vetlake.llm.words import Texts, mix, prefix_hashes, slices, span_hashes, texts_of
 from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
 PLACE_BITS = 23                   # a piece of text ranked at once is shorter than 2**23 bytes
 PIECE = 1 << 22
-PLACE = "doc_id long, start long"
+GATHERED_ROWS = 2_000_000         # rows that a task ranks by itself before they leave it
 
 
 def _pieces(texts: Texts, overlap: int):
@@ -49,15 +52,28 @@ def _pieces(texts: Texts, overlap: int):
             yield Texts(texts.data[at:end], np.array([0, end - at])), i, at - a
 
 
-def _runs(texts: Texts, length: int):
-    """Runs of positions that share a sample: first and last position, name of
-    the sample, name of all bytes covered; and the prefix sums for more names."""
+@dataclass
+class Runs:
+    """Runs of positions that share a sample: first and last position, the
+    sample's place, and the names of the sample, of all bytes that the run
+    covers, and of two thirds of the length on either side of the sample."""
+
+    begin: np.ndarray
+    stop: np.ndarray
+    place: np.ndarray
+    sample: np.ndarray
+    name: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    sums: np.ndarray
+
+
+def _runs(texts: Texts, length: int) -> Runs:
     sums = prefix_hashes(texts.data)
-    none = np.zeros(0, np.int64)
     short = max(length // 3, 1)
     n = len(texts.data) - length + 1
     if n <= 0:
-        return none, none, none.view(np.uint64), none.view(np.uint64), sums
+        return Runs(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 4, sums)
     at = np.arange(len(texts.data) - short + 1)
     names = span_hashes(sums, at, at + short)
     # The smallest name, then the leftmost place, over each string's short pieces.
@@ -73,17 +89,61 @@ def _runs(texts: Texts, length: int):
     new = np.append(True, (sample[1:] != sample[:-1]) | (end_of_text[1:] != end_of_text[:-1]) | ~fits[:-1])
     begin = np.flatnonzero(new & fits)
     stop = np.flatnonzero(fits & np.append(new[1:] | ~fits[1:], True))
-    return begin, stop, names[sample[begin]], span_hashes(sums, begin, stop + length), sums
+    place = sample[begin]
+    return Runs(begin, stop, place, names[place], span_hashes(sums, begin, stop + length),
+                span_hashes(sums, np.maximum(place - short, 0), place + short),
+                span_hashes(sums, place, np.minimum(place + length - short, len(texts.data))), sums)
 
 
 def _placed(batches, length: int):
-    """Runs of every text of the batches, with the row that each belongs to."""
+    """Runs of every text, with each one's doc_id and what to add to a
+    position to get its place in the document."""
     for batch in slices(batches, "text"):
+        ids = batch.column("doc_id").to_numpy()
         for texts, row, skipped in _pieces(texts_of(batch.column("text")), length - 1):
-            begin, stop, sample, name, sums = _runs(texts, length)
-            own = np.searchsorted(texts.bounds, begin, "right") - 1
-            shift = skipped - texts.bounds[own]
-            yield batch.column("doc_id").take(pa.array(own + row)), begin, stop, shift, sample, name, sums
+            runs = _runs(texts, length)
+            own = np.searchsorted(texts.bounds, runs.begin, "right") - 1
+            yield ids[own + row], skipped - texts.bounds[own], runs
+
+
+def _ranked(parts: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Sort gathered rows by name and place.  The first row of each name stays
+    open; for the others an earlier one is known."""
+    columns = [np.concatenate(x) for x in zip(*parts)]
+    name, doc_id, start = columns[:3]
+    order = np.lexsort((start, doc_id, name))
+    name = name[order]
+    is_open = np.append(True, name[1:] != name[:-1])[:len(name)]
+    return pa.record_batch([*(pa.array(x[order]) for x in columns), pa.array(is_open)], names=[*names, "open"])
+
+
+def _gathered(parts, names: list[str]):
+    """``_ranked`` over as many rows as a task may hold."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= GATHERED_ROWS:
+            yield _ranked(held, names)
+            held, n = [], 0
+    if held:
+        yield _ranked(held, names)
+
+
+def _rerank(rows: DataFrame) -> DataFrame:
+    """Rank open rows of all tasks together: only the first of each name stays open."""
+    def ranked(batches):
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            name, is_open = batch.column("name").to_numpy(), batch.column("open").to_numpy(zero_copy_only=False)
+            # A name's first place is open in its own task, so it sorts first here and is open, too.
+            new = np.append(last is None or name[0] != last, name[1:] != name[:-1])
+            last = name[-1]
+            yield batch.set_column(batch.schema.get_field_index("open"), "open", pa.array(new & is_open))
+
+    return rows.repartition("name").sortWithinPartitions("name", "doc_id", "start").mapInArrow(ranked, rows.schema)
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -92,67 +152,85 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     an earlier start.  Returns doc_id and spans, an array of disjoint ranges
     (first, last) in order; documents without any are left out.
     """
-    spark = docs.sparkSession
-
-    def samples(batches):
-        for *_, sample, _, _ in _placed(batches, length):
-            distinct, n = np.unique(sample, return_counts=True)
-            yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["sample", "n"])
+    context, short = docs.sparkSession.sparkContext, max(length // 3, 1)
 
-    repeated = docs.mapInArrow(samples, "sample long, n long").groupBy("sample").agg(F.sum("n").alias("n")).where("n > 1")
-    going_on = spark.sparkContext.broadcast(bitmap_of(repeated, "sample", 1 << 27))
+    def signed(x):
+        return x.view(np.int64)
 
-    def runs(batches):
-        for doc_id, begin, stop, shift, sample, name, _ in _placed(batches, length):
-            on = in_bitmap(going_on.value, sample)
-            yield pa.record_batch([doc_id.filter(pa.array(on)), *(pa.array(x[on]) for x in (begin + shift, stop + shift, sample.view(np.int64), name.view(np.int64)))],
-                                  names=["doc_id", "start", "last", "sample", "name"])
+    def twice(names: DataFrame):
+        """Bitmap of the names that occur more than once; ``n`` counts them."""
+        return context.broadcast(bitmap_of(names.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1"), "name", 1 << 27))
 
-    found = materialize(docs.mapInArrow(runs, f"{PLACE}, last long, sample long, name long"), "runs")
-    first = materialize(found.groupBy("sample", "name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")), "run-ranks")
-    copies = (found.join(first.where("n > 1").select("name", "sample", "first"), ["sample", "name"])
-              .where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "last"))
-
-    kinds = first.groupBy("sample").agg(F.count("*").alias("kinds")).where("kinds > 1").select("sample")
-    # The place of a run is looked up in the texts once more, by a hash that both sides can compute.
-    undecided = first.join(kinds, "sample").select(_place_hash(F.col("first.doc_id"), F.col("first.start")).alias("place"))
-    left = spark.sparkContext.broadcast(bitmap_of(undecided, "place", 1 << 27))
+    def samples(batches):
+        held, n = [], 0
+        for *_, runs in _placed(batches, length):
+            held.append(runs.sample)
+            n += len(runs.sample)
+            if n >= GATHERED_ROWS:
+                yield counted(held)
+                held, n = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held):
+        distinct, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(signed(distinct)), pa.array(n)], names=["name", "n"])
+
+    shared = twice(docs.mapInArrow(samples, "name long, n long"))
+
+    def runs_of(batches):
+        def parts():
+            for ids, shift, runs in _placed(batches, length):
+                on = in_bitmap(shared.value, runs.sample)
+                yield tuple(x[on] for x in (signed(mix(runs.sample) ^ runs.name), ids, runs.begin + shift, runs.stop + shift,
+                                            signed(runs.sample), signed(runs.left), signed(runs.right)))
+        return _gathered(parts(), ["name", "doc_id", "start", "last", "sample", "left", "right"])
+
+    found = materialize(_rerank(docs.mapInArrow(runs_of, "name long, doc_id long, start long, last long, sample long, left long, right long, open boolean")), "runs")
+    first = found.where("open")
+    kinds = twice(first.select(F.col("sample").alias("name"), F.lit(1).alias("n")))
+    sides = twice(first.select(F.explode(F.array("left", "right")).alias("name"), F.lit(1).alias("n")))
+    places = context.broadcast(bitmap_of(first.select(_place(F.col("doc_id"), F.col("start")).alias("place")), "place", 1 << 27))
 
     def positions(batches):
-        for doc_id, begin, stop, shift, _, _, sums in _placed(batches, length):
-            ids = doc_id.to_numpy()
-            on = in_bitmap(left.value, _place_hash(ids, begin + shift))
-            begin, stop, shift, ids = begin[on], stop[on], shift[on], ids[on]
-            size = stop - begin + 1
-            at = np.repeat(begin, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            yield pa.record_batch([pa.array(np.repeat(ids, size)), pa.array(at + np.repeat(shift, size)), pa.array(span_hashes(sums, at, at + length).view(np.int64))],
-                                  names=["doc_id", "start", "name"])
-
-    single = materialize(docs.mapInArrow(positions, f"{PLACE}, name long"), "positions")
-    rank = single.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = single.join(rank, "name").where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", F.col("start").alias("last"))
+        def parts():
+            for ids, shift, runs in _placed(batches, length):
+                on = in_bitmap(kinds.value, runs.sample)
+                on[on] = in_bitmap(places.value, _place(ids[on], (runs.begin + shift)[on]))
+                begin, stop, ids, shift = runs.begin[on], runs.stop[on], ids[on], shift[on]
+                # Up to ``middle`` a string holds the left side of its sample, after it the right one.
+                middle = np.clip(runs.place[on] - short, begin - 1, stop)
+                begin = np.where(in_bitmap(sides.value, runs.left[on]), begin, middle + 1)
+                stop = np.where(in_bitmap(sides.value, runs.right[on]), stop, middle)
+                size = np.maximum(stop - begin + 1, 0)
+                at = np.repeat(begin, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                yield signed(span_hashes(runs.sums, at, at + length)), np.repeat(ids, size), at + np.repeat(shift, size)
+        return _gathered(parts(), ["name", "doc_id", "start"])
+
+    single = _rerank(docs.mapInArrow(positions, "name long, doc_id long, start long, open boolean"))
+    spans = found.where("not open").select("doc_id", "start", "last").union(
+        single.where("not open").select("doc_id", "start", F.col("start").alias("last")))
 
     def merged(batches):
         for batch in batches:
-            spans = []
+            out = []
             for own in batch.column("spans"):
-                pair = own.values.flatten()
-                a, b = pair[0].to_numpy(), pair[1].to_numpy() + length
+                a, b = (x.to_numpy() for x in own.values.flatten())
                 order = np.argsort(a, kind="stable")
-                a, b = a[order], np.maximum.accumulate(b[order])
+                a, b = a[order], np.maximum.accumulate(b[order] + length)
                 new = np.append(True, a[1:] > b[:-1])
-                spans.append([{"first": int(x), "last": int(y)} for x, y in zip(a[new], b[np.append(new[1:], True)])])
-            yield pa.record_batch([batch.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))], names=["doc_id", "spans"])
+                out.append([{"first": int(x), "last": int(y)} for x, y in zip(a[new], b[np.append(new[1:], True)])])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))], names=["doc_id", "spans"])
 
-    return (copies.union(later).groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("spans"))
+    return (spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("spans"))
             .mapInArrow(merged, "doc_id long, spans array<struct<first:bigint,last:bigint>>"))
 
 
-def _place_hash(doc_id, start):
-    """A place as one number, for Spark columns and arrays alike."""
-    if isinstance(doc_id, np.ndarray):
-        return (doc_id.astype(np.int64) * np.int64(1_000_003) + start.astype(np.int64) * np.int64(7_919)) & np.int64((1 << 40) - 1)
-    return (doc_id * F.lit(1_000_003) + start * F.lit(7_919)).bitwiseAND(F.lit((1 << 40) - 1))
+def _place(doc_id, start):
+    """A place as one number, by the same rule for Spark columns and arrays."""
+    low = (1 << 40) - 1       # so that no product overflows
+    doc_id = doc_id & low if isinstance(doc_id, np.ndarray) else doc_id.bitwiseAND(F.lit(low))
+    return doc_id * 1_000_003 + start * 7_919
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

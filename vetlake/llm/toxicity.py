@@ -212,7 +212,7 @@ def tag(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def scored(batches) -> Iterator[pa.RecordBatch]:
         own = model.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             texts = texts_of(batch.column("text"))
             words = words_of(texts)
             # Most words repeat, so features are looked up once for each.

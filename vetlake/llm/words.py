@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21   # text bytes handled by one round of array operations
+SLICE_BYTES = 1 << 17   # text bytes handled by one round of array operations, so that they stay in a core's cache
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
