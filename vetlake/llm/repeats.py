@@ -108,13 +108,15 @@ def _placed(batches, length: int):
 
 def _ranked(parts: list[tuple], names: list[str]) -> pa.RecordBatch:
     """Sort gathered rows by name and place.  The first row of each name stays
-    open; for the others an earlier one is known."""
+    open; for the others an earlier one is known, and they need no more names."""
     columns = [np.concatenate(x) for x in zip(*parts)]
     name, doc_id, start = columns[:3]
     order = np.lexsort((start, doc_id, name))
     name = name[order]
     is_open = np.append(True, name[1:] != name[:-1])[:len(name)]
-    return pa.record_batch([*(pa.array(x[order]) for x in columns), pa.array(is_open)], names=[*names, "open"])
+    kept = {"doc_id", "start", "last"}
+    return pa.record_batch([*(pa.array(x[order] if n in kept else np.where(is_open, x[order], 0)) for n, x in zip(names, columns)), pa.array(is_open)],
+                           names=[*names, "open"])
 
 
 def _gathered(parts, names: list[str]):
@@ -138,12 +140,12 @@ def _rerank(rows: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             name, is_open = batch.column("name").to_numpy(), batch.column("open").to_numpy(zero_copy_only=False)
-            # A name's first place is open in its own task, so it sorts first here and is open, too.
             new = np.append(last is None or name[0] != last, name[1:] != name[:-1])
             last = name[-1]
             yield batch.set_column(batch.schema.get_field_index("open"), "open", pa.array(new & is_open))
 
-    return rows.repartition("name").sortWithinPartitions("name", "doc_id", "start").mapInArrow(ranked, rows.schema)
+    # Closed rows are dealt out by their place, so that a common passage does not fill one task.
+    return rows.repartition(F.when(F.col("open"), F.col("name")).otherwise(F.xxhash64("doc_id", "start"))).sortWithinPartitions("name", "doc_id", "start").mapInArrow(ranked, rows.schema)
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
