@@ -173,7 +173,7 @@ def _copies_of(rows: list, docs: DataFrame, threshold: float, schema: str) -> Da
 
     frequency = {r.seed: r.n for r in docs.mapInArrow(occurrences, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toLocalIterator()}
     seeds = context.broadcast(_rarest(every, frequency))
-    names = [x.split()[0] for x in schema.split(", ")]
+    columns = docs.sparkSession.createDataFrame([], schema).toArrow().schema
 
     def copies(batches):
         for batch in slices(batches, "text"):
@@ -181,7 +181,7 @@ def _copies_of(rows: list, docs: DataFrame, threshold: float, schema: str) -> Da
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
                 out += [(ids[i].as_py(), seeds.value.ids[item], *rest) for item, *rest in _aligned(words.hash[a:b], seeds.value, threshold)]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(zip(*out), columns)], schema=columns)
 
     return docs.mapInArrow(copies, schema)
 
