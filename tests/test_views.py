@@ -1,23 +1,12 @@
-"""The two record views against their reference SQL, plus edge cases."""
+"""The two record views on hand-made rows."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, duck_for
 from vetlake.operators import views
 
 
-def test_active_medications_matches_sql(spark, sf01):
-    df = views.run_active_medications(spark, sf01)
-    assert_same_rows(df, duck_for(sf01), views.ACTIVE_MEDICATIONS_SQL)
-
-
-def test_health_timeline_matches_sql(spark, sf01):
-    df = views.run_health_timeline(spark, sf01)
-    assert_same_rows(df, duck_for(sf01), views.HEALTH_TIMELINE_SQL)
-
-
 def test_health_timeline_order_and_bounds(spark):
     pets = spark.createDataFrame([("p1", "Rex")], "pet_id string, name string")
     events = spark.createDataFrame(

@@ -6,9 +6,7 @@ white space.
 
 from __future__ import annotations
 
-# Labelled fields of a vet record, e.g.
-# "Visit date: 2025-03-10. Diagnosis: Mild upper respiratory infection.
-#  Treatment: Doxycycline 25mg PO BID x 10 days."
+# Labelled fields of a vet record.
 VISIT_DATE = r"(?U)Visit(?: date)?:\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 DIAGNOSIS = r"(?U)Diagnosis:\s*([^.\n]+)"
 # Groups: 2 drug name, 3 dose with unit, 6 route code, 8 frequency code, 10 days.

@@ -83,7 +83,7 @@ def save_findings(spark: SparkSession, assets: DataFrame, path: str) -> None:
     """Replace the stored findings of every scanned asset."""
     scanned = assets.select("asset_id", "pet_id", "ocr_text")
     found = pii_findings(scanned)
-    sinks.upsert(spark, found, path, ["asset_id", "info_type", "ordinal"], scope=["asset_id"])
+    sinks.upsert(spark, found, path, ["asset_id", "info_type", "ordinal"], scope=assets.select("asset_id"))
 
 
 def run_pii_findings(spark: SparkSession, root: str) -> DataFrame:

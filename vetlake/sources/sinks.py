@@ -16,11 +16,9 @@ DataFrame operations:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from vetlake.session import local_path, shared_dir
+from vetlake.session import shared_dir
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -58,10 +56,13 @@ def laid_out(df: DataFrame, partition_by: str | None, cluster_by=()) -> DataFram
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                cluster_by=(), mode: str = "overwrite") -> None:
+                cluster_by=(), mode: str = "overwrite", whole: bool = False) -> None:
+    """Write ``df``.  Overwriting a partitioned table replaces only the
+    partitions that ``df`` has, unless ``whole`` is set; the session's own
+    overwrite setting has no say."""
     writer = laid_out(df, partition_by, cluster_by).write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
     writer.parquet(path)
 
 
@@ -81,45 +82,33 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str] | s
 
 
 def upsert(spark: SparkSession, df: DataFrame, path: str, key: list[str] | str,
-           partition_by: str | None = None, cluster_by=(), scope=None) -> None:
+           partition_by: str | None = None, cluster_by=(), scope: DataFrame | None = None) -> None:
     """Insert or replace rows by key.  ``df`` must hold one row per key.
 
-    With ``scope`` (a column list), every stored row sharing a scope value
-    with ``df`` is replaced, e.g. all findings of a re-scanned asset.
+    With ``scope``, every stored row that shares its values is replaced, also
+    by nothing: the findings of all re-scanned assets, say, clean ones included.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    if scope is not None:
-        keys = [scope] if isinstance(scope, str) else list(scope)
+    keys = scope.columns if scope is not None else [key] if isinstance(key, str) else list(key)
+    replaced = (scope if scope is not None else df.select(*keys)).distinct()
     existing = read_existing(spark, path, df.schema if partition_by is None else None)
     if existing is None:
         write_table(df, path, partition_by, cluster_by)
         return
     existing = existing.select(*df.columns)
     if partition_by:
-        old_parts = existing.join(df.select(*keys), keys, "left_semi").select(partition_by)
+        old_parts = existing.join(replaced, keys, "left_semi").select(partition_by)
         touched = old_parts.union(df.select(partition_by)).distinct()
         in_scope = existing.join(touched, partition_by, "left_semi")
     else:
         in_scope = existing
-    merged = in_scope.join(df.select(*keys).distinct(), keys, "left_anti").unionByName(df)
     shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, path, partition_by, cluster_by)
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str,
-                  partition_by: str | None = None, cluster_by=()) -> None:
-    """Rewrite a whole table from ``df``, which may be derived from it."""
-    shared_dir(spark)
-    staged = df.checkpoint(eager=True)
-    if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            write_table(staged, path, partition_by, cluster_by)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    else:
-        write_table(staged, path, partition_by, cluster_by)
+    merged = in_scope.join(replaced, keys, "left_anti").unionByName(df).checkpoint(eager=True)
+    # A partition that lost its last row is not replaced by writing the others,
+    # so the whole table is written then.
+    emptied = bool(partition_by) and not touched.join(merged.select(partition_by).distinct(), partition_by, "left_anti").isEmpty()
+    if emptied:
+        merged = existing.join(replaced, keys, "left_anti").unionByName(df).checkpoint(eager=True)
+    write_table(merged, path, partition_by, cluster_by, whole=emptied)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -129,8 +118,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def make_dirs(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

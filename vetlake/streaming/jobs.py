@@ -121,13 +121,12 @@ def ingest_stream(spark: SparkSession, source_dir: str, pages: DataFrame, store:
     log_path = store + "/message_log"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode_messages(batch).select("message_id", "delivery_attempt", "asset_id")
-        raw = batch.join(decoded, ["message_id", "delivery_attempt"], "left")
-        sinks.append_new(spark, raw, log_path, ["message_id", "delivery_attempt"])
-        touched = decoded.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
+        raw = ingest.decode_messages(batch).select(*batch.columns, "asset_id", ingest.content_digest().alias("digest"))
+        sinks.append_new(spark, raw, log_path, ["message_id", "delivery_attempt", "digest"])
+        touched = raw.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
         log = spark.read.parquet(log_path)
         affected = log.join(touched, "asset_id", "left_semi").unionByName(
-            raw.where(F.col("asset_id").isNull())).drop("asset_id")
+            raw.where(F.col("asset_id").isNull())).drop("asset_id", "digest")
         ingest.ingest_batch(spark, affected, pages, store)
     return _run(_source(spark, schema, source_dir, max_files), write, checkpoint, **trigger)
 
