@@ -31,6 +31,7 @@ SAMPLE_CHARS = 50_000          # longer documents are not used for fitting
 MOST_FEATURES = 200_000
 STEPS = 30
 CLEAN_PART = 4                 # one in so many clean documents of the sample trains the field itself
+FIT_WORDS = 100_000            # words of the sample that one round of array operations handles
 
 
 def features_of(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -128,6 +129,12 @@ def _laid_out(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(documents), np.searchsorted(chain, np.arange(len(documents) + 1)), chain
 
 
+def _blocks(documents: list[np.ndarray], chosen: np.ndarray) -> list[np.ndarray]:
+    """The chosen documents in blocks of about ``FIT_WORDS`` words."""
+    block = np.cumsum([len(documents[i]) for i in chosen]) // FIT_WORDS
+    return np.split(chosen, np.flatnonzero(np.diff(block)) + 1)
+
+
 def fit(texts: list[str], toxic: np.ndarray) -> Tagger:
     """Fit on labelled documents.  Repeated texts count once."""
     at = np.unique(np.array(texts, object), return_index=True)[1] if texts else np.zeros(0, int)
@@ -153,28 +160,36 @@ def fit(texts: list[str], toxic: np.ndarray) -> Tagger:
 
     # All toxic documents and a part of the others show what tags look like.
     learned = np.flatnonzero(toxic | (np.cumsum(~toxic) % CLEAN_PART == 0))
-    own, first, chain = _laid_out([places[i] for i in learned])
-    tags = np.append(marks, False)[own].any(1) & toxic[learned][chain]
-    goal = np.zeros((2, 2))
-    inner = np.flatnonzero(chain[1:] == chain[:-1])
-    np.add.at(goal, (tags[inner].astype(int), tags[inner + 1].astype(int)), 1)
+    blocks, goal = [], np.zeros((2, 2))
+    for part in _blocks(places, learned):
+        own, first, chain = _laid_out([places[i] for i in part])
+        tags = np.append(marks, False)[own].any(1) & toxic[part][chain]
+        inner = np.flatnonzero(chain[1:] == chain[:-1])
+        np.add.at(goal, (tags[inner].astype(int), tags[inner + 1].astype(int)), 1)
+        blocks.append((own, first, tags))
     # Gradient ascent with a step of its own for each weight (Adagrad).
     squares, square_bias, square_edge, decay = np.full(len(features) + 1, 1e-3), 1e-3, np.full((2, 2), 1e-3), 1e-2
     for _ in range(STEPS):
-        p, pairs = marginals(model.emissions(own), first, model.transitions)
-        miss = tags - p
-        busy = np.abs(miss) > 1e-4
-        slope = np.bincount(own[busy].ravel(), np.repeat(miss[busy], own.shape[1]), len(features) + 1)
+        slope, missed, pairs = np.zeros(len(features) + 1), 0.0, np.zeros((2, 2))
+        for own, first, tags in blocks:
+            p, moves = marginals(model.emissions(own), first, model.transitions)
+            miss = tags - p
+            busy = np.abs(miss) > 1e-4
+            slope += np.bincount(own[busy].ravel(), np.repeat(miss[busy], own.shape[1]), len(features) + 1)
+            missed += miss.sum()
+            pairs += moves
         slope[:-1] -= decay * model.weights
         squares += slope ** 2
-        square_bias += miss.sum() ** 2
+        square_bias += missed ** 2
         square_edge += (goal - pairs) ** 2
         model.weights = model.weights + (0.5 * slope / np.sqrt(squares))[:-1]
-        model.bias += 0.5 * miss.sum() / np.sqrt(square_bias)
+        model.bias += 0.5 * missed / np.sqrt(square_bias)
         model.transitions = model.transitions + 0.2 * (goal - pairs) / np.sqrt(square_edge)
-    own, first, chain = _laid_out(places)
-    p, _ = marginals(model.emissions(own), first, model.transitions)
-    x = np.log(np.bincount(chain, p, len(texts)) + 0.01)
+    expected = np.zeros(len(texts))
+    for part in _blocks(places, np.arange(len(texts))):
+        own, first, chain = _laid_out([places[i] for i in part])
+        expected[part] = np.bincount(chain, marginals(model.emissions(own), first, model.transitions)[0], len(part))
+    x = np.log(expected + 0.01)
     model.calibration = _logistic(x, toxic.astype(float))
     return model
 
