@@ -9,6 +9,7 @@ from __future__ import annotations
 # Labelled fields of a vet record.
 VISIT_DATE = r"(?U)Visit(?: date)?:\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 DIAGNOSIS = r"(?U)Diagnosis:\s*([^.\n]+)"
+PATIENT = r"Patient:[ \t]*([^.,(\r\n]+)"
 # Groups: 2 drug name, 3 dose with unit, 6 route code, 8 frequency code, 10 days.
 MEDICATION = (r"(?U)(Treatment|Medication):\s*([A-Za-z-]+) ([0-9.]+ ?(mg|mcg|ml|g))"
               r"( (PO|TOP|SC|IM|IV))?( (SID|BID|TID|QID))?( x ([0-9]+) days?)?")

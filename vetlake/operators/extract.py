@@ -46,31 +46,30 @@ def title_of(diagnosis: Column, has_medication: Column) -> Column:
         F.concat(cap, F.when(has_medication, F.lit(" treatment")).otherwise(F.lit(""))))
 
 
+def labelled_fields(text: Column) -> dict[str, Column]:
+    """The labelled fields of a record text; NULL where absent or no real date."""
+    diag_matches = F.regexp_extract_all(text, F.lit(P.DIAGNOSIS), 1)
+    route_code = _first_group(text, P.MEDICATION, P.MED_ROUTE_GROUP)
+    freq_code = _first_group(text, P.MEDICATION, P.MED_FREQ_GROUP)
+    return {
+        "event_date": F.try_to_date(F.regexp_extract(text, P.VISIT_DATE, 1), "yyyy-MM-dd"),
+        "diagnosis": F.when(F.size(diag_matches) > 0, strip_ws(diag_matches[0])),
+        "med_name": _first_group(text, P.MEDICATION, P.MED_NAME_GROUP),
+        "dosage": _first_group(text, P.MEDICATION, P.MED_DOSE_GROUP),
+        "frequency": F.try_element_at(_code_map(P.FREQUENCY_CODES), freq_code),
+        "route": F.try_element_at(_code_map(P.ROUTE_CODES), route_code),
+        "duration_days": _first_group(text, P.MEDICATION, P.MED_DAYS_GROUP).try_cast("int"),
+    }
+
+
 def extract_events(assets: DataFrame, keep_text: bool = False) -> DataFrame:
     """One vet-visit event per PDF record whose first visit date is real.
 
     ``keep_text`` carries the record text along for writing event rows."""
     docs = assets.where((F.col("asset_type") == "pdf") & F.col("ocr_text").isNotNull()
                         & (F.col("ocr_text") != "")).select("asset_id", "pet_id", "ocr_text")
-    text = F.col("ocr_text")
-    event_date = F.try_to_date(F.regexp_extract(text, P.VISIT_DATE, 1), "yyyy-MM-dd")
-    diag_matches = F.regexp_extract_all(text, F.lit(P.DIAGNOSIS), 1)
-    diagnosis = F.when(F.size(diag_matches) > 0, strip_ws(diag_matches[0]))
-    med_name = _first_group(text, P.MEDICATION, P.MED_NAME_GROUP)
-    route_code = _first_group(text, P.MEDICATION, P.MED_ROUTE_GROUP)
-    freq_code = _first_group(text, P.MEDICATION, P.MED_FREQ_GROUP)
-    days = _first_group(text, P.MEDICATION, P.MED_DAYS_GROUP)
-    out = docs.select(
-        "asset_id", "pet_id", "ocr_text",
-        event_date.alias("event_date"),
-        F.lit("vet_visit").alias("event_type"),
-        diagnosis.alias("diagnosis"),
-        med_name.alias("med_name"),
-        _first_group(text, P.MEDICATION, P.MED_DOSE_GROUP).alias("dosage"),
-        F.try_element_at(_code_map(P.FREQUENCY_CODES), freq_code).alias("frequency"),
-        F.try_element_at(_code_map(P.ROUTE_CODES), route_code).alias("route"),
-        days.try_cast("int").alias("duration_days"),
-    ).where(F.col("event_date").isNotNull())
+    fields = [c.alias(name) for name, c in labelled_fields(F.col("ocr_text")).items()]
+    out = docs.select("*", F.lit("vet_visit").alias("event_type"), *fields).where(F.col("event_date").isNotNull())
     return out.select(
         "asset_id", "pet_id", "event_date", "event_type",
         title_of(F.col("diagnosis"), F.col("med_name").isNotNull()).alias("title"),
@@ -85,7 +84,7 @@ def medications_from_events(extracted: DataFrame, as_of: Column) -> DataFrame:
     m = extracted.where(F.col("med_name").isNotNull())
     end = F.when(F.col("duration_days").isNotNull(),
                  F.date_add(F.col("event_date"), F.col("duration_days") - 1))
-    m = m.select("asset_id", "pet_id", F.col("med_name").alias("name"), "dosage",
+    m = m.select("asset_id", "pet_id", *[c for c in m.columns if c == "number"], F.col("med_name").alias("name"), "dosage",
                  "frequency", "route", F.col("event_date").alias("start_date"),
                  end.alias("end_date"))
     active = (F.col("start_date") <= as_of) & (F.col("end_date").isNull()
@@ -97,23 +96,29 @@ def event_id_for(asset_id: Column) -> Column:
     return F.concat(F.lit("evt_"), F.substring(F.sha2(F.concat(asset_id, F.lit("|event")), 256), 1, 32))
 
 
-def medication_id_for(asset_id: Column) -> Column:
-    return F.concat(F.lit("med_"), F.substring(F.sha2(F.concat(asset_id, F.lit("|med|0")), 256), 1, 32))
+def medication_id_for(asset_id: Column, number: Column) -> Column:
+    """Id of a record's medication by its place in the record, from 0."""
+    return F.concat(F.lit("med_"), F.substring(F.sha2(F.concat(asset_id, F.lit("|med|"), number.cast("string")), 256), 1, 32))
 
 
 def event_rows(extracted: DataFrame, now: Column | None = None) -> DataFrame:
     """Extracted events (with their ``ocr_text``) as ``health_events`` rows
-    with lineage to the asset; the record text becomes the description."""
+    with lineage to the asset; the record text becomes the description.
+    Provider, procedures, vaccines and notes are taken over where given."""
     now = now if now is not None else F.current_timestamp()
     e = extracted
     empty = F.array().cast("array<string>")
+
+    def given(name: str, default: Column) -> Column:
+        return (F.coalesce(name, default) if name in e.columns else default).alias(name)
+
     return e.select(
         event_id_for(F.col("asset_id")).alias("event_id"), "pet_id", "event_date",
         "event_type", "title", F.col("ocr_text").alias("description"),
-        F.lit(None).cast("string").alias("provider_name"),
+        given("provider_name", F.lit(None).cast("string")),
         F.coalesce("diagnoses", empty).alias("diagnoses"),
-        empty.alias("procedures"), empty.alias("vaccines"),
-        F.lit(None).cast("string").alias("lab_results"), F.lit("").alias("notes"),
+        given("procedures", empty), given("vaccines", empty),
+        F.lit(None).cast("string").alias("lab_results"), given("notes", F.lit("")),
         F.col("asset_id").alias("source_doc_id"),
         F.lit(DEFAULT_CONFIDENCE).alias("extraction_confidence"),
         now.alias("created_at")).select(*HEALTH_EVENTS.columns)
@@ -123,7 +128,8 @@ def medication_rows(meds: DataFrame, now: Column | None = None) -> DataFrame:
     """Extracted prescriptions as ``medications`` rows."""
     now = now if now is not None else F.current_timestamp()
     return meds.select(
-        medication_id_for(F.col("asset_id")).alias("medication_id"), "pet_id", "name",
+        medication_id_for(F.col("asset_id"), F.col("number") if "number" in meds.columns else F.lit(0))
+        .alias("medication_id"), "pet_id", "name",
         "dosage", "frequency", "route", "start_date", "end_date",
         F.lit(None).cast("string").alias("prescribing_vet"),
         F.lit(None).cast("string").alias("indication"),

@@ -71,8 +71,8 @@ def late_arrivals(logs: DataFrame) -> DataFrame:
 
 
 def weight_trend(logs: DataFrame) -> DataFrame:
-    d = usable_weights(distinct_logs(logs, "pet_id", "log_date", "log_type", "unit",
-                                     "value_numeric"))
+    # Copies are equal, so filtering first keeps the same entries and shuffles fewer.
+    d = distinct_logs(usable_weights(logs), "pet_id", "log_date", "kg")
     return d.groupBy("pet_id", month_start("log_date").alias("month")).agg(
         F.count("*").alias("entries"),
         F.avg("kg").alias("avg_kg"),
@@ -111,8 +111,7 @@ def approx_active_pets(logs: DataFrame) -> DataFrame:
 
 
 def log_value_quantiles(logs: DataFrame) -> DataFrame:
-    d = distinct_logs(logs, "log_type", "unit", "value_numeric").where(
-        F.col("value_numeric").isNotNull())
+    d = distinct_logs(logs.where("value_numeric is not null"), "log_type", "unit", "value_numeric")
     d = d.select(norm_lower("log_type").alias("log_type"), norm_lower("unit").alias("unit"),
                  "value_numeric")
     q = F.percentile_approx("value_numeric", [0.5, 0.9], QUANTILE_ACCURACY)
@@ -121,18 +120,22 @@ def log_value_quantiles(logs: DataFrame) -> DataFrame:
                       F.col("q")[1].alias("p90"))
 
 
+def symptom_terms(logs: DataFrame) -> DataFrame:
+    """(log_id, pet_id, log_date, term): the letter terms (4+ letters) of each
+    symptom entry, once each."""
+    entries = logs.where((norm_lower("log_type") == "symptom") & F.col("value_text").isNotNull())
+    runs = F.filter(F.regexp_extract_all("value_text", F.lit(LETTER_RUN_PATTERN), 0), lambda t: F.length(t) >= 4)
+    return distinct_logs(entries, "pet_id", "log_date", "value_text").select(
+        "log_id", "pet_id", "log_date", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("term"))
+
+
 def frequent_symptom_terms(logs: DataFrame, k: int = 20) -> DataFrame:
     """Top-k letter terms (4+ letters) of symptom entries by entry count.
 
     Each entry contributes a term once; the per-term counts are a partial
     aggregate, and the top-k is taken per partition before one small merge.
     """
-    d = distinct_logs(logs, "log_type", "value_text").where(
-        (norm_lower("log_type") == "symptom") & F.col("value_text").isNotNull())
-    runs = F.filter(F.regexp_extract_all("value_text", F.lit(LETTER_RUN_PATTERN), 0),
-                    lambda t: F.length(t) >= 4)
-    terms = d.select(F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("entries"))
+    counts = symptom_terms(logs).groupBy("term").agg(F.count("*").alias("entries"))
     top = counts.orderBy(F.col("entries").desc(), F.col("term").asc()).limit(k)
     w = Window.orderBy(F.col("entries").desc(), F.col("term").asc())
     return top.select("term", "entries", F.row_number().over(w).cast("int").alias("rank"))
@@ -211,10 +214,6 @@ SELECT p.pet_id, coalesce(l.kg, p.weight_kg) AS weight_kg, l.kg IS NOT NULL AS f
 FROM pets p LEFT JOIN latest l USING (pet_id)
 """
 
-APPROX_ACTIVE_PETS_SQL = """
-SELECT log_date, count(DISTINCT pet_id) AS active_pets FROM daily_logs GROUP BY log_date
-"""
-
 FREQUENT_SYMPTOM_TERMS_SQL = """
 WITH e AS (
   SELECT DISTINCT * FROM daily_logs
