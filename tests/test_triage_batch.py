@@ -2,6 +2,9 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from vetlake.operators import retrieval, triage
 from vetlake.plans import triage_batch
 from vetlake.sources.tables import read_table
 
@@ -14,7 +17,7 @@ def test_triage_batch_with_model_and_rerun(spark, sf001):
             "urgency_level": "urgent" if "blood" in p.lower() else "monitor",
             "likely_causes": ["test cause"], "recommended_action": "call"}))
 
-    names = ("triage_sessions", "vector_index", "kb_articles", "pets", "health_events", "medications")
+    names = ("triage_sessions", "kb_articles", "pets", "health_events", "medications")
     tables = [read_table(spark, sf001, n) for n in names]
     store = tempfile.mkdtemp(prefix="triage-")
     out = triage_batch.triage_batch(spark, *tables, store, model=fake_model).collect()
@@ -24,13 +27,21 @@ def test_triage_batch_with_model_and_rerun(spark, sf001):
         assert r.urgency_level in ("urgent", "monitor") and r.reject_reason is None
         assert r.parsed_causes == ["test cause"] and r.latency_ms is not None
         assert len(r.retrieved_doc_ids) <= 5
+    best = {h.session_id: (h.article_id, h.chunk_no) for h in retrieval.knowledge_search(tables[0], tables[1], 1).collect()}
+    texts = {(c.article_id, c.chunk_no): c.text for c in retrieval.chunk_articles(tables[1]).collect()}
+    assert best and all(texts[best[r.session_id]] in r.augmented_prompt for r in out if r.session_id in best)
     written = spark.read.parquet(store + "/triage_sessions").count()
     triage_batch.triage_batch(spark, *tables, store, model=fake_model).collect()
     assert spark.read.parquet(store + "/triage_sessions").count() == written == len(sessions)
 
 
 def test_triage_batch_default_model(spark, sf001):
-    names = ("triage_sessions", "vector_index", "kb_articles", "pets", "health_events", "medications")
+    names = ("triage_sessions", "kb_articles", "pets", "health_events", "medications")
     tables = [read_table(spark, sf001, n) for n in names]
     out = triage_batch.triage_batch(spark, *tables, tempfile.mkdtemp(prefix="triage-")).collect()
     assert out and all(r.urgency_level in ("emergency", "urgent", "monitor", "routine") for r in out)
+    # A new batch has no reviewed labels, so it needs a classifier trained before.
+    classifier = triage.train_urgency_model(tables[0])
+    fresh = tables[0].withColumn("urgency_level", F.lit(None).cast("string"))
+    again = triage_batch.triage_batch(spark, fresh, *tables[1:], tempfile.mkdtemp(prefix="triage-"), classifier=classifier)
+    assert {(r.session_id, r.urgency_level) for r in again.collect()} == {(r.session_id, r.urgency_level) for r in out}

@@ -172,7 +172,13 @@ def kb_sources(sessions: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def triage_context(sessions: DataFrame, pets: DataFrame, medications: DataFrame,
-                   events: DataFrame, index: DataFrame) -> DataFrame:
+                   events: DataFrame, index: DataFrame | None,
+                   sources: DataFrame | None = None) -> DataFrame:
+    """Pet facts, prescriptions, history and knowledge for each session, and
+    the prompt made of them.  ``sources`` (session_id, kb_sources) names the
+    knowledge retrieved; by default it is what the sessions store, by ``index``."""
+    if sources is None:
+        sources = kb_sources(sessions, current_vectors(index))
     empty = F.array().cast("array<string>")
     s = sessions.select("session_id", "pet_id", "user_query", utc_date("created_at").alias("day"))
     pet = pets.select("pet_id", F.col("name").alias("pet_name"),
@@ -183,7 +189,7 @@ def triage_context(sessions: DataFrame, pets: DataFrame, medications: DataFrame,
     out = (s.join(pet, "pet_id", "left")
            .join(meds, "session_id", "left")
            .join(recent_events(sessions, events), "session_id", "left")
-           .join(kb_sources(sessions, current_vectors(index)), "session_id", "left"))
+           .join(sources, "session_id", "left"))
     out = out.select("session_id", "pet_name", "species", "allergies",
                      F.coalesce("medications", empty).alias("medications"),
                      F.coalesce("recent_events", empty).alias("recent_events"),

@@ -7,8 +7,9 @@ model and latency) to a sessions table keyed by ``session_id``.
 
 The model is a caller's function from a pandas Series of prompts to a Series
 of raw answers, run as an Arrow-batched pandas UDF (one client per batch).
-Without one, the urgency classifier trained on reviewed sessions answers,
-formatted as the JSON answer the parser expects.
+Without one, an urgency classifier answers: the caller's stored one, or one
+trained on the batch's reviewed sessions.  Its answer takes the JSON form that
+the parser expects.
 """
 
 from __future__ import annotations
@@ -38,10 +39,10 @@ DEFAULT_ACTIONS = {
 }
 
 
-def model_answers(prompts: DataFrame, model: Callable | None, sessions: DataFrame) -> DataFrame:
+def model_answers(prompts: DataFrame, model: Callable | None, sessions: DataFrame, classifier=None) -> DataFrame:
     """(session_id, gemini_response, latency_ms, model_version) per prompt."""
     if model is None:
-        predicted = triage.urgency_classifier(sessions)
+        predicted = triage.predict_urgency(classifier or triage.train_urgency_model(sessions), sessions)
         actions = F.create_map(*[F.lit(x) for kv in DEFAULT_ACTIONS.items() for x in kv])
         answer = F.to_json(F.struct(F.col("predicted_urgency").alias("urgency_level"),
                                     F.array().cast("array<string>").alias("likely_causes"),
@@ -67,10 +68,10 @@ def model_answers(prompts: DataFrame, model: Callable | None, sessions: DataFram
                       F.lit(getattr(model, "version", "caller-model")).alias("model_version"))
 
 
-def triage_batch(spark: SparkSession, sessions: DataFrame, index: DataFrame, articles: DataFrame,
+def triage_batch(spark: SparkSession, sessions: DataFrame, articles: DataFrame,
                  pets: DataFrame, events: DataFrame, medications: DataFrame, store: str,
-                 model: Callable | None = None, k: int = 5) -> DataFrame:
-    hits = retrieval.knowledge_search(sessions, articles, k)
+                 model: Callable | None = None, k: int = 5, classifier=None) -> DataFrame:
+    hits = sinks.materialize(retrieval.knowledge_search(sessions, articles, k), "triage-hits")
     ids = hits.select("session_id", "rank", "score", retrieval.stable_id(
         "kb_", F.col("article_id"), F.col("chunk_no").cast("string")).alias("doc_id"))
     retrieved = ids.groupBy("session_id").agg(
@@ -78,10 +79,14 @@ def triage_batch(spark: SparkSession, sessions: DataFrame, index: DataFrame, art
         F.avg("score").alias("retrieval_score_avg"))
     retrieved = retrieved.select("session_id", F.transform("r", lambda x: x["doc_id"])
                                  .alias("retrieved_doc_ids"), "retrieval_score_avg")
-    context = triage.triage_context(sessions, pets, medications, events, index).select(
-        "session_id", "augmented_prompt")
-    prompts = sinks.materialize(context, "triage-prompts")
-    answers = model_answers(prompts, model, sessions)
+    found = hits.join(retrieval.chunk_articles(articles), ["article_id", "chunk_no"]).groupBy("session_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "article_id", "text"))).alias("found"))
+    found = found.select("session_id", F.col("found.article_id").alias("kb_sources"), F.col("found.text").alias("passages"))
+    context = triage.triage_context(sessions, pets, medications, events, None, found.select("session_id", "kb_sources"))
+    prompt = F.concat_ws("\n", "augmented_prompt", F.array_join("passages", "\n"))
+    prompts = sinks.materialize(context.join(found.select("session_id", "passages"), "session_id", "left").select(
+        "session_id", prompt.alias("augmented_prompt")), "triage-prompts")
+    answers = model_answers(prompts, model, sessions, classifier)
     parsed = triage.parse_answer(F.col("gemini_response"))
     out = (sessions.select("session_id", "pet_id", "created_at", "user_query")
            .join(retrieved, "session_id", "left").join(prompts, "session_id", "left")
@@ -108,5 +113,5 @@ def run_triage_batch(spark: SparkSession, root: str) -> DataFrame:
     """Answer every stored session's query again with the default model."""
     store = scratch_dir(spark, "triage_batch")
     return triage_batch(spark, *[read_table(spark, root, n) for n in (
-        "triage_sessions", "vector_index", "kb_articles", "pets", "health_events", "medications")],
+        "triage_sessions", "kb_articles", "pets", "health_events", "medications")],
         store)
