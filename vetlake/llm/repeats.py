@@ -25,7 +25,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
 PLACE_BITS = 23                   # a piece of text ranked at once is shorter than 2**23 bytes
-PIECE = 1 << 22
+PIECE = 1 << 20                   # bytes of a huge text ranked at once, at about 100 bytes of memory each
 GATHERED_ROWS = 2_000_000         # rows that a task ranks by itself before they leave it
 
 
@@ -274,27 +273,29 @@ def cut_texts(docs: DataFrame, length: int = 100) -> DataFrame:
                                        .where("doc_id is not null"), length), "spans")
     inside = 0b10000000          # the top bits 10 mark the second and later bytes of a character
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, own in zip(texts, spans):
-            data, at, parts = text.encode(), 0, []
-            for span in own:
-                first, last = span["first"], span["last"]
-                while first < last and data[first] & 0b11000000 == inside:
-                    first += 1
-                while first < last < len(data) and data[last] & 0b11000000 == inside:
-                    last -= 1
-                parts.append(data[at:first])
-                at = last
-            out.append(b"".join([*parts, data[at:]]).decode())
-        return pd.Series(out)
-
-    found = docs.join(spans.withColumnRenamed("doc_id", "_doc"), docs.doc_id == F.col("_doc"), "left")
-    changed = found.where("spans is not null").withColumn("text", cut("text", "spans")).where(~F.col("text").rlike(r"^\s*$"))
+    def cut(batches):
+        for batch in batches:
+            out = []
+            for text, own in zip(batch.column("text"), batch.column("__spans").to_pylist()):
+                data, at, parts = text.as_buffer().to_pybytes(), 0, []
+                for span in own:
+                    first, last = span["first"], span["last"]
+                    while first < last and data[first] & 0b11000000 == inside:
+                        first += 1
+                    while first < last < len(data) and data[last] & 0b11000000 == inside:
+                        last -= 1
+                    parts.append(data[at:first])
+                    at = last
+                out.append(b"".join([*parts, data[at:]]).decode())
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, "text", pa.array(out, pa.string())).drop_columns(["__spans"])
+
+    spans = spans.select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
+    found = docs.join(spans, docs.doc_id == F.col("__doc"), "left")
+    changed = found.where("__spans is not null").select(*docs.columns, "__spans").mapInArrow(cut, docs.schema).where(~F.col("text").rlike(r"^\s*$"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.where("spans is null").select(docs.columns).union(changed.select(docs.columns))
+    return found.where("__spans is null").select(docs.columns).union(changed.select(docs.columns))
 
 
 def run_remove_repeats(spark: SparkSession, root: str) -> DataFrame:

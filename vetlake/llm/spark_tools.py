@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,24 @@ from pyspark.sql import functions as F
 from vetlake.sources.sinks import materialize
 
 _BITMAP_BITS = 1 << 15   # bits of one bitmap built by bitmap_construct_agg
+TEXT_ROWS = "2000"       # whole texts that cross to a Python worker at once
+
+
+def small_text_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function of (spark, ...) exchange whole texts with Python workers
+    in small batches.  A batch is held several times, on both sides and for
+    each core, so the default of 10,000 texts fills an executor's memory.  The
+    session gets its own setting back afterwards."""
+    @wraps(stage)
+    def run(spark, *args):
+        name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        before = spark.conf.get(name)
+        spark.conf.set(name, TEXT_ROWS)
+        try:
+            return stage(spark, *args)
+        finally:
+            spark.conf.set(name, before)
+    return run
 
 
 def components(edges: DataFrame) -> DataFrame:

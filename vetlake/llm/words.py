@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 17   # text bytes handled by one round of array operations, so that they stay in a core's cache
+KEPT_POWERS = 1 << 18     # powers that a worker keeps for its next texts; longer texts compute their own
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -33,16 +34,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+@lru_cache(maxsize=2)
+def _kept_powers(base: int) -> np.ndarray:
+    return _powers(base, KEPT_POWERS)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n``."""
-    return _powers(base, 1 << max(20, int(n).bit_length()))[:n]
+    return _kept_powers(base)[:n] if n <= KEPT_POWERS else _powers(base, n)
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
