@@ -17,16 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetlake.operators import intake
+from vetlake.operators.intake import file_system
 
 BLOCK_BYTES = 1 << 20
 
 
-def file_system(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path or path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and "://" not in path else path)
-    return pafs.LocalFileSystem(), path
-
-
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """(path relative to ``root``, size_bytes) of every file at any depth."""
     fs, base = file_system(root)
