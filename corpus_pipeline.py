@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vetlake.llm import decontamination, near_duplicates, packing, repeats, toxicity
 from vetlake.llm.encoding import tokenizer_file
+from vetlake.llm.spark_tools import small_text_batches
 from vetlake.session import scratch_dir
 from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
@@ -18,6 +19,7 @@ from vetlake.sources.tables import read_table
 TOXIC = 0.7
 
 
+@small_text_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that a model of the labelled ones scores as toxic."""
     labels = read_table(spark, root, "labels").where(~toxicity.held_out(F.col("doc_id")))
@@ -26,22 +28,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
+@small_text_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     copies = materialize(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+@small_text_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that stand in an earlier document, too."""
     return repeats.cut_texts(docs)
 
 
+@small_text_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
     return decontamination.clean_documents(docs, read_table(spark, root, "benchmark"))
 
 
+@small_text_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
