@@ -69,6 +69,20 @@ def test_contamination(spark):
     assert decontamination.contamination(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("exact_copies", [0, 1])
+def test_contamination_by_heavily_edited_copies(spark, exact_copies):
+    # Made-up words; each copy has every fifth word changed, from another one on.
+    rng = np.random.default_rng(7)
+    some = lambda n: [f"w{x}" for x in rng.integers(0, 4000, n)]
+    items = [some(n) for n in (15, 20, 38, 60)]
+    docs = [(i, some(30) + ["changed" if j % 5 == i else w for j, w in enumerate(item)] + some(30)) for i, item in enumerate(items)]
+    docs += [(10 + i, item) for i, item in enumerate(items) if exact_copies]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contamination(docs, benchmark).collect()}
+    assert got == {(i + 10 * k, i) for i in range(4) for k in range(1 + exact_copies)}
+
+
 def test_filter_urls(spark):
     pages = [(1, "http://a.com/x", '<a href="http://b.org/y">'), (2, "http://B.org", "<a HREF=//c.org>"), (3, "http://c.org/?q", ""),
              (4, "https://d.org/z?", "<a href='https://e.net/fr/'>"), (5, "https://e.net/fr/1#x", None), (6, None, None), (7, "c.org", ""),

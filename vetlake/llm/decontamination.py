@@ -1,9 +1,10 @@
 """Benchmark decontamination: find copies of test items in training documents.
 
-Rare word n-grams of an item are its seeds.  Where a document holds a seed, the
-stretch around it is aligned with the item by the Smith-Waterman algorithm, on
-words, so edited and partly paraphrased copies score high while chance
-meetings of common words do not.
+All word n-grams of an item are its seeds, since any of them may be the one
+that an edited copy left unchanged.  Where a document holds a seed and enough
+of the item's words around it, that stretch is aligned with the item by the
+Smith-Waterman algorithm, on words, so edited and partly paraphrased copies
+score high while chance meetings of common words do not.
 
 The items are a stated query set.  They are broadcast in blocks of bounded
 size, and each block meets all documents; no document is ever moved.
@@ -20,16 +21,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetlake.llm.spark_tools import in_bitmap
-from vetlake.llm.words import grams, slices, texts_of, words_of
+from vetlake.llm.words import Words, grams, slices, texts_of, words_of
 from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
-SEED_WORDS = 3
-WINDOW = 4               # of so many successive n-grams the rarest is a seed, so any run of 6 unchanged words holds one
+SEED_WORDS = 3           # any run of so many unchanged words leads to an alignment
 MISMATCH, GAP = 0.5, 0.5   # costs, where a matching word earns 1
 BLOCK_WORDS = 1_000_000  # item words broadcast at once, about 50 MB with their seeds
 
 
+@dataclass
+class Seeds:
+    """Sorted n-gram hashes and where each occurs: the item and the position in it."""
+
+    hash: np.ndarray
+    item: np.ndarray
+    position: np.ndarray
+    bitmap: np.ndarray       # prefilter
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in ``hashes``, item, position in the item) of all meetings."""
+        at = np.flatnonzero(in_bitmap(self.bitmap, hashes))
+        first = np.searchsorted(self.hash, hashes[at])
+        times = np.searchsorted(self.hash, hashes[at], "right") - first
+        index = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.repeat(at, times), self.item[index], self.position[index]
+
+
 @dataclass
 class Items:
     """Test items as word hashes laid end to end, with an index of n-grams."""
@@ -37,10 +55,7 @@ class Items:
     ids: list
     first: np.ndarray
     words: np.ndarray
-    seed: np.ndarray         # sorted n-gram hashes
-    item: np.ndarray         # where each occurs: the item and the position in it
-    position: np.ndarray
-    bitmap: np.ndarray       # prefilter for seeds
+    seeds: Seeds
 
 
 def _bitmap(hashes: np.ndarray, bits: int = 1 << 24) -> np.ndarray:
@@ -49,35 +64,22 @@ def _bitmap(hashes: np.ndarray, bits: int = 1 << 24) -> np.ndarray:
     return np.packbits(marks, bitorder="little")
 
 
+def _seeds(words: Words, items: np.ndarray, size: int) -> Seeds:
+    """Index every n-gram of ``size`` words of the given items."""
+    hashes, item, position = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in items:
+        own = grams(words.hash[words.first[i]:words.first[i + 1]], size)
+        hashes.append(own)
+        item.append(np.full(len(own), i))
+        position.append(np.arange(len(own)))
+    hashes, item, position = (np.concatenate(x) for x in (hashes, item, position))
+    order = np.argsort(hashes, kind="stable")
+    return Seeds(hashes[order], item[order], position[order], _bitmap(hashes))
+
+
 def _index(rows: list) -> Items:
-    """Index every n-gram of the items; each is a possible seed."""
     words = words_of(texts_of(pa.array([r.text for r in rows], pa.string())))
-    seeds, items, positions = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-        own = grams(words.hash[a:b], SEED_WORDS)
-        seeds.append(own)
-        items.append(np.full(len(own), i))
-        positions.append(np.arange(len(own)))
-    seed, item, position = (np.concatenate(x) for x in (seeds, items, positions))
-    order = np.argsort(seed, kind="stable")
-    return Items([r.item_id for r in rows], words.first, words.hash, seed[order], item[order], position[order], _bitmap(seed))
-
-
-def _rarest(items: Items, frequency: dict[int, int]) -> Items:
-    """Keep the rarest n-gram of each window; ties go to the earliest."""
-    keep = np.zeros(len(items.seed), bool)
-    counts = np.array([frequency.get(int(h), 0) for h in items.seed.view(np.int64)], np.int64)
-    order = np.lexsort((items.position, items.item))
-    bounds = np.searchsorted(items.item[order], np.arange(len(items.ids) + 1))
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        own = order[a:b]
-        if len(own) > WINDOW:
-            windows = np.lib.stride_tricks.sliding_window_view(counts[own], WINDOW)
-            keep[own[windows.argmin(1) + np.arange(len(windows))]] = True
-        elif len(own):
-            keep[own[counts[own].argmin()]] = True
-    seed = items.seed[keep]
-    return Items(items.ids, items.first, items.words, seed, items.item[keep], items.position[keep], _bitmap(seed))
+    return Items([r.item_id for r in rows], words.first, words.hash, _seeds(words, np.arange(len(rows)), SEED_WORDS))
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
@@ -95,24 +97,12 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _seeds_in(words, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of seeds in a run of words, and their places in the index."""
-    hashes = grams(words, SEED_WORDS)
-    at = np.flatnonzero(in_bitmap(items.bitmap, hashes))
-    place = np.searchsorted(items.seed, hashes[at])
-    found = (place < len(items.seed)) & (items.seed[np.minimum(place, len(items.seed) - 1)] == hashes[at]) if len(items.seed) else np.zeros(len(at), bool)
-    return at[found], place[found]
-
-
 def _aligned(words: np.ndarray, items: Items, threshold: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end) of each copy in one document."""
-    at, place = _seeds_in(words, items)
+    at, item, position = items.seeds.find(grams(words, SEED_WORDS))
     if not len(at):
         return
-    times = np.searchsorted(items.seed, items.seed[place], "right") - place
-    row = np.repeat(np.arange(len(at)), times)
-    index = place[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-    item, begin = items.item[index], at[row] - items.position[index]
+    begin = at - position
     order = np.lexsort((begin, item))
     item, begin = item[order], begin[order]
     length = (items.first[1:] - items.first[:-1])[item]
@@ -122,6 +112,9 @@ def _aligned(words: np.ndarray, items: Items, threshold: float) -> Iterator[tupl
         n = int(length[a])
         start, end = max(0, int(begin[a]) - n // 2), int(begin[b - 1]) + n + n // 2
         own = items.words[items.first[item[a]]:items.first[item[a] + 1]]
+        # A score is at most the number of item words that occur here at all.
+        if np.isin(own, words[start:end]).sum() < threshold * n:
+            continue
         score, stop = align(own, words[start:end])
         if score >= threshold * n:
             back, length_back = align(own[::-1], words[start:start + stop][::-1])
@@ -156,30 +149,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
 
 
 def _copies_of(rows: list, docs: DataFrame, threshold: float, schema: str) -> DataFrame:
-    context = docs.sparkSession.sparkContext
-    every = _index(rows)
-    index = context.broadcast(every)
-
-    def occurrences(batches):
-        for batch in slices(batches, "text"):
-            words = words_of(texts_of(batch.column("text")))
-            hashes, counts = np.unique(every_seed(words), return_counts=True)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["seed", "n"])
-
-    def every_seed(words):
-        items = index.value
-        # N-grams across two documents are harmless here: only frequencies are counted.
-        return items.seed[_seeds_in(words.hash, items)[1]]
-
-    frequency = {r.seed: r.n for r in docs.mapInArrow(occurrences, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toLocalIterator()}
-    seeds = context.broadcast(_rarest(every, frequency))
+    index = docs.sparkSession.sparkContext.broadcast(_index(rows))
     columns = docs.sparkSession.createDataFrame([], schema).toArrow().schema
 
     def copies(batches):
         for batch in slices(batches, "text"):
             words, ids, out = words_of(texts_of(batch.column("text"))), batch.column("doc_id"), []
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                out += [(ids[i].as_py(), seeds.value.ids[item], *rest) for item, *rest in _aligned(words.hash[a:b], seeds.value, threshold)]
+                out += [(ids[i].as_py(), index.value.ids[item], *rest) for item, *rest in _aligned(words.hash[a:b], index.value, threshold)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, field.type) for x, field in zip(zip(*out), columns)], schema=columns)
 
