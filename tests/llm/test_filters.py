@@ -83,6 +83,13 @@ def test_contamination_by_heavily_edited_copies(spark, exact_copies):
     assert got == {(i + 10 * k, i) for i in range(4) for k in range(1 + exact_copies)}
 
 
+def test_contamination_by_short_items(spark):
+    docs = spark.createDataFrame([(1, "so Who wrote  Hamlet? he asked"), (2, "who wrote Macbeth?"), (3, "a b c d e f g x"), (4, "who"), (5, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "a b c d e f g"), (3, "a b c d e f h"), (4, " "), (5, "asked")], "item_id int, text string")
+    got = {tuple(r) for r in decontamination.contamination(docs, benchmark).collect()}
+    assert got == {(1, 1, 1.0, 1, 4), (3, 2, 1.0, 0, 7), (1, 5, 1.0, 5, 6)}
+
+
 def test_filter_urls(spark):
     pages = [(1, "http://a.com/x", '<a href="http://b.org/y">'), (2, "http://B.org", "<a HREF=//c.org>"), (3, "http://c.org/?q", ""),
              (4, "https://d.org/z?", "<a href='https://e.net/fr/'>"), (5, "https://e.net/fr/1#x", None), (6, None, None), (7, "c.org", ""),

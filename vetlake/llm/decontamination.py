@@ -55,7 +55,8 @@ class Items:
     ids: list
     first: np.ndarray
     words: np.ndarray
-    seeds: Seeds
+    seeds: Seeds             # of items long enough to be aligned
+    whole: dict[int, Seeds]  # shorter items by their number of words, each as a single n-gram
 
 
 def _bitmap(hashes: np.ndarray, bits: int = 1 << 24) -> np.ndarray:
@@ -77,9 +78,11 @@ def _seeds(words: Words, items: np.ndarray, size: int) -> Seeds:
     return Seeds(hashes[order], item[order], position[order], _bitmap(hashes))
 
 
-def _index(rows: list) -> Items:
+def _index(rows: list, min_words: int) -> Items:
     words = words_of(texts_of(pa.array([r.text for r in rows], pa.string())))
-    return Items([r.item_id for r in rows], words.first, words.hash, _seeds(words, np.arange(len(rows)), SEED_WORDS))
+    length = np.diff(words.first)
+    whole = {int(n): _seeds(words, np.flatnonzero(length == n), int(n)) for n in np.unique(length[length < min_words])}
+    return Items([r.item_id for r in rows], words.first, words.hash, _seeds(words, np.flatnonzero(length >= min_words), SEED_WORDS), whole)
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
@@ -99,6 +102,9 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
 
 def _aligned(words: np.ndarray, items: Items, threshold: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end) of each copy in one document."""
+    for n, seeds in items.whole.items():
+        for start, item, _ in zip(*seeds.find(grams(words, n))):
+            yield int(item), 1.0, int(start), int(start) + n
     at, item, position = items.seeds.find(grams(words, SEED_WORDS))
     if not len(at):
         return
@@ -129,14 +135,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
     Returns a row per copy: doc_id, item_id, score (alignment score as a share
     of the item's words, from ``threshold`` to 1), and the words [start_word,
     end_word) of the document that it takes up.  Items of fewer than
-    ``min_words`` words, null and empty ones too, occur by chance and match
-    nothing; nor does a null or empty document.
+    ``min_words`` words meet similar ones by chance, so only their whole word
+    sequence counts as a copy.  Null and empty items match nothing; nor does a
+    null or empty document.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     size = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id is not null") \
-                     .withColumn("n", size).where(F.col("n") >= min_words)
+                     .withColumn("n", size).where(F.col("n") > 0)
     schema = f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, score double, start_word long, end_word long"
     found = spark.createDataFrame([], schema)
     held, n = [], 0
@@ -144,12 +151,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5,
         held.append(row)
         n += row.n
         if n >= BLOCK_WORDS:
-            found, held, n = found.union(_copies_of(held, docs, threshold, schema)), [], 0
-    return found.union(_copies_of(held, docs, threshold, schema)) if held else found
+            found, held, n = found.union(_copies_of(held, docs, threshold, min_words, schema)), [], 0
+    return found.union(_copies_of(held, docs, threshold, min_words, schema)) if held else found
 
 
-def _copies_of(rows: list, docs: DataFrame, threshold: float, schema: str) -> DataFrame:
-    index = docs.sparkSession.sparkContext.broadcast(_index(rows))
+def _copies_of(rows: list, docs: DataFrame, threshold: float, min_words: int, schema: str) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast(_index(rows, min_words))
     columns = docs.sparkSession.createDataFrame([], schema).toArrow().schema
 
     def copies(batches):
