@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vetlake.llm import decontamination, language_model, toxicity, url_filter
 
@@ -69,6 +70,26 @@ def test_contamination(spark):
     assert decontamination.contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_language_model_in_blocks_of_filters(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_ENTRIES", 160)
+    rng = np.random.default_rng(5)
+    docs = spark.createDataFrame([(i, " ".join(f"w{a}" for a in rng.integers(0, 60, i))) for i in range(80)] + [(900, None)], "doc_id long, text string")
+    model = language_model.train(docs)
+    whole = {r.doc_id: tuple(r)[1:] for r in language_model.score(docs, model).collect()}
+    monkeypatch.setattr(language_model, "FILTERS_AT_ONCE", model.n_filters // 3)
+    parts = {r.doc_id: tuple(r)[1:] for r in language_model.score(docs, model).collect()}
+    assert model.n_filters > 9 and parts.keys() == whole.keys() and all(parts[i] == pytest.approx(whole[i]) for i in whole)
+
+
+def test_language_model_knows_rare_pairs_of_a_large_corpus(spark):
+    # Made-up texts: 101 million words, and a pair that occurs twice among them.
+    large = spark.range(101).select(F.expr("repeat('a ', 1000000)").alias("text"))
+    model = language_model.train(large.union(spark.createDataFrame([("seldom seen",)] * 2, "text string")))
+    docs = spark.createDataFrame([(1, "seldom seen"), (2, "never met")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
+    assert got[1] > got[2] + 1
+
+
 @pytest.mark.parametrize("exact_copies", [0, 1])
 def test_contamination_by_heavily_edited_copies(spark, exact_copies):
     # Made-up words; each copy has every fifth word changed, from another one on.
