@@ -17,6 +17,7 @@ from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
 TOXIC = 0.7
+NEAR = 0.8      # share of common shingles from which documents are near copies
 
 
 @small_text_batches
@@ -31,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 @small_text_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    copies = materialize(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "copies")
+    copies = materialize(near_duplicates.near_duplicates(docs, NEAR).where("not kept").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

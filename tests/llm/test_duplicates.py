@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vetlake.llm import embedding_links as links
+from vetlake.llm import near_duplicates as sketches
 from vetlake.llm import repeats
 from vetlake.llm.near_duplicates import near_duplicates
 
@@ -47,6 +49,17 @@ def test_near_duplicates(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), c, c == i) for i, c in want.items()}
 
 
+def test_bands_find_nearly_all_pairs_at_the_threshold():
+    assert [sketches.band_width(x) for x in (0.8, 0.85)] == [4, 5]
+
+
+def test_pipeline_drops_copies_at_similarity_above_080(spark):
+    # Made-up words; one changed word of 50 costs five of 46 shingles: 41 / 51 = 0.804.
+    words = [f"w{i}" for i in range(50)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:25] + ["new"] + words[26:])), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_embedding_links(spark, monkeypatch):
     monkeypatch.setattr(links, "CELL_ROWS", 30)
     monkeypatch.setattr(links, "BLOCK_ROWS", 16)

@@ -5,7 +5,7 @@
    compressed form: its count of leading zeros and the ten bits after the
    first one.
 2. Documents with equal shingle sets form a class, represented by one member.
-3. Bands of five registers hash representatives into buckets.  Within a
+3. Bands of a few registers hash representatives into buckets.  Within a
    bucket, the Jaccard similarity estimated from the registers, corrected for
    chance collisions of compressed values, drops pairs that cannot qualify.
 4. Members left with a possible partner fetch their full shingle sets, and
@@ -13,8 +13,9 @@
    spanning forest, so a large group of copies never becomes a list of pairs.
 
 A bucket with many members is cut into blocks, and each pair of blocks is a
-group of its own.  Two documents at similarity 0.85 share no band with a
-probability below one in a million (independent registers assumed).
+group of its own.  The bands are so narrow that two documents at the threshold
+share none with a probability below one in a million (independent registers
+assumed).
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
 REGISTERS = 128
-BAND = 5
+MISSED = 1e-6                  # probability that a pair at the threshold shares no band
 MANTISSA = 10
 BLOCK_ROWS = 1024              # members of a bucket compared within one group
 BLOCK_SHINGLES = 4_000_000     # shingles that such a block holds on average at most
-MARGIN = 0.15                  # estimates so far below the threshold still get an exact check
+MARGIN, ERRORS = 0.15, 4.75    # estimates so far below the threshold, or so many standard errors, still get an exact check
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -64,6 +65,11 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip((same / np.maximum(used, 1) - chance) / (1 - chance), 0, 1)
 
 
+def band_width(threshold: float) -> int:
+    """Registers of a band: as many as keep the share of missed pairs below ``MISSED``."""
+    return max((n for n in range(1, 9) if (1 - threshold ** n) ** (REGISTERS // n) < MISSED), default=1)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         n, digest, sketch = [], [], []
@@ -83,7 +89,9 @@ def _pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.n
     key, band = table["key"].to_numpy(), table["band"].to_numpy()
     low, high, block = (table[c].to_numpy() for c in ("low", "high", "block"))
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-    bands = np.arange(0, REGISTERS - REGISTERS % BAND, BAND)
+    width = band_width(threshold)
+    bands = np.arange(0, REGISTERS - REGISTERS % width, width)
+    least = threshold - max(MARGIN, ERRORS * (threshold * (1 - threshold) / REGISTERS) ** 0.5)
     step, i = 1, np.arange(table.num_rows)
     while True:
         i = i[i + step < table.num_rows]
@@ -93,7 +101,7 @@ def _pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.n
         for a in np.array_split(i, len(i) // 20_000 + 1):
             a = a[(low[a] == high[a]) | (block[a] != block[a + step])]
             b = a + step
-            near = estimate(sketch[a], sketch[b]) >= threshold - MARGIN
+            near = estimate(sketch[a], sketch[b]) >= least
             a, b = a[near], b[near]
             if len(a):
                 agree = np.logical_and.reduceat(sketch[a] == sketch[b], bands, axis=1)[:, :len(bands)]
@@ -119,11 +127,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     same_set = ["n_shingles", "digest", "sketch"]
     classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("rep"))
 
-    n_bands = REGISTERS // BAND
-    bands = F.array(*(F.struct(F.lit(i).alias("band"), F.substring("sketch", 2 * BAND * i + 1, 2 * BAND).alias("part"))
-                      for i in range(n_bands)))
+    width = band_width(threshold)
+    bands = F.array(*(F.struct(F.lit(i).alias("band"), F.substring("sketch", 2 * width * i + 1, 2 * width).alias("part"))
+                      for i in range(REGISTERS // width)))
     members = materialize(
-        classes.select("rep", "n_shingles", F.explode(F.filter(bands, lambda x: x.part != F.lit(bytes(2 * BAND)))).alias("x"))
+        classes.select("rep", "n_shingles", F.explode(F.filter(bands, lambda x: x.part != F.lit(bytes(2 * width)))).alias("x"))
         .select("rep", "n_shingles", F.xxhash64("x.band", "x.part").alias("key"), "x.band"), "bands")
     buckets = (members.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
                .where("n > 1")
