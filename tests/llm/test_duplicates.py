@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -49,6 +50,15 @@ def test_near_duplicates(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), c, c == i) for i, c in want.items()}
 
 
+def test_pairs_that_agree_in_the_last_band_only():
+    one = np.arange(1, sketches.REGISTERS + 1, dtype=np.uint16)
+    other = one.copy()
+    other[:120:5] += 1     # one register of each earlier band
+    other[127] += 1        # and one that belongs to no band
+    table = pa.table({"key": [7, 7], "band": [24, 24], "low": [0, 0], "high": [0, 0], "block": [0, 0], "sketch": [one.tobytes(), other.tobytes()]})
+    assert [(a.tolist(), b.tolist()) for a, b in sketches._pairs(table, 0.85)] == [([0], [1])]
+
+
 def test_bands_find_nearly_all_pairs_at_the_threshold():
     assert [sketches.band_width(x) for x in (0.8, 0.85)] == [4, 5]
 

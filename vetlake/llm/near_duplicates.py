@@ -90,7 +90,8 @@ def _pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.n
     low, high, block = (table[c].to_numpy() for c in ("low", "high", "block"))
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
     width = band_width(threshold)
-    bands = np.arange(0, REGISTERS - REGISTERS % width, width)
+    banded = REGISTERS - REGISTERS % width     # registers that the bucket keys cover
+    bands = np.arange(0, banded, width)
     least = threshold - max(MARGIN, ERRORS * (threshold * (1 - threshold) / REGISTERS) ** 0.5)
     step, i = 1, np.arange(table.num_rows)
     while True:
@@ -104,8 +105,8 @@ def _pairs(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.n
             near = estimate(sketch[a], sketch[b]) >= least
             a, b = a[near], b[near]
             if len(a):
-                agree = np.logical_and.reduceat(sketch[a] == sketch[b], bands, axis=1)[:, :len(bands)]
-                agree &= np.logical_or.reduceat(sketch[a] != 0, bands, axis=1)[:, :len(bands)]
+                agree = np.logical_and.reduceat(sketch[a, :banded] == sketch[b, :banded], bands, axis=1)
+                agree &= np.logical_or.reduceat(sketch[a, :banded] != 0, bands, axis=1)
                 first = agree.argmax(1) == band[a]
                 yield a[first], b[first]
         step += 1
