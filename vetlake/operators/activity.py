@@ -83,11 +83,12 @@ def lab_result_values(events: DataFrame) -> DataFrame:
 
     Members are read as variants, so a JSON number becomes ``value_numeric``
     and any other value keeps its JSON text (strings without quotes).
-    Malformed or non-object panels give no rows.
+    Malformed or non-object panels give no rows.  A panel is read as the only
+    item of a list, since text behind a lone object would be ignored.
     """
-    members = events.select(
-        "event_id", "pet_id", "event_date",
-        F.explode(F.from_json("lab_results", "map<string,variant>")).alias("test", "value"))
+    panels = F.from_json(F.concat(F.lit("["), "lab_results", F.lit("]")), "array<map<string,variant>>")
+    members = events.select("event_id", "pet_id", "event_date", panels.alias("panels")).where(F.size("panels") == 1).select(
+        "event_id", "pet_id", "event_date", F.explode(F.col("panels")[0]).alias("test", "value"))
     kind = F.schema_of_variant("value")
     numeric = kind.rlike(_NUMERIC_VARIANTS)
     return members.select(

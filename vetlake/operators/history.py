@@ -135,11 +135,11 @@ def medication_courses(medications: DataFrame) -> DataFrame:
         "course", F.col("offset") + F.sum("new_course").over(in_month.rowsBetween(before, 0)))
     out = m.groupBy("pet_id", "drug", "course").agg(
         F.min("start_date").alias("course_start"),
-        F.max("end_k").alias("end_k"),
+        F.max("end_date").alias("end_date"),
+        F.bool_or(F.col("end_date").isNull()).alias("is_open"),
         F.count("*").alias("prescriptions"))
     return out.select("pet_id", "drug", "course_start",
-                      F.when(F.col("end_k") != F.lit(OPEN_END).cast("date"), F.col("end_k"))
-                      .alias("course_end"), "prescriptions")
+                      F.when(~F.col("is_open"), F.col("end_date")).alias("course_end"), "prescriptions")
 
 
 _COPY_FIELDS = [c for c in HEALTH_EVENTS.columns if c not in ("event_id", "created_at")]

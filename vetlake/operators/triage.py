@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vetlake.functions.dates import utc_date
-from vetlake.functions.json import strip_code_fence
+from vetlake.functions.json import strip_code_fence, trim_space
 from vetlake.functions.text import norm_lower
 from vetlake.functions.vectors import cosine, is_usable
 from vetlake.operators.history import prescriptions_on
@@ -44,7 +44,7 @@ def parse_answer(raw: Column) -> Column:
                          lambda e: e.cast("string"))
     action_v = F.try_variant_get(v, "$.recommended_action", "variant")
     action = F.when(F.schema_of_variant(action_v) == "STRING", action_v.cast("string"))
-    reason = (F.when(raw.isNull() | (F.trim(raw) == ""), "no_response")
+    reason = (F.when(raw.isNull() | (trim_space(raw) == ""), "no_response")
               .when(v.isNull() | ~is_obj, "not_json")
               .when(urg_text.isNull(), "missing_field")
               .when(~level.isin(*URGENCY_LEVELS), "bad_urgency"))
@@ -255,8 +255,12 @@ def run_triage_responses(spark: SparkSession, root: str) -> DataFrame:
     sessions = read_table(spark, root, "triage_sessions")
     parsed = triage_responses(sessions)
     out = scratch_dir(spark, "triage_responses")
-    updated = sessions.drop("urgency_level", "parsed_causes", "recommended_action").join(
-        parsed.where(F.col("reject_reason").isNull()).drop("reject_reason"), "session_id", "left")
+    # A rejected answer leaves the session, and the urgency that a reviewer gave it, as stored.
+    accepted = parsed.where(F.col("reject_reason").isNull()).select(
+        "session_id", F.struct("urgency_level", "parsed_causes", "recommended_action").alias("answer"))
+    updated = sessions.join(accepted, "session_id", "left").withColumns({
+        c: F.when(F.col("answer").isNull(), F.col(c)).otherwise(F.col("answer")[c])
+        for c in ("urgency_level", "parsed_causes", "recommended_action")}).drop("answer")
     sinks.write_table(updated.withColumn("created_date", utc_date("created_at")),
                       out + "/triage_sessions", "created_date", ("pet_id",))
     sinks.write_table(parsed.where(F.col("reject_reason").isNotNull()).join(
