@@ -72,16 +72,20 @@ def test_pipeline_drops_copies_at_similarity_above_080(spark):
 
 def test_embedding_links(spark, monkeypatch):
     monkeypatch.setattr(links, "CELL_ROWS", 30)
-    monkeypatch.setattr(links, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(links, "BLOCK_BYTES", 16 * 24 * 8)
+    monkeypatch.setattr(links, "SLICE_ROWS", 10)
+    monkeypatch.setattr(links, "STRIP_ROWS", 7)
     rng = np.random.default_rng(1)
-    centres = rng.normal(size=(12, 16))
-    vectors = {i: (centres[i % 12] + rng.normal(size=16) * rng.choice([0, 0.15, 0.3])).tolist() for i in range(150)}
+    centres = rng.normal(size=(12, 24))
+    vectors = {i: (centres[i % 12] + rng.normal(size=24) * rng.choice([0, 0.15, 0.3])).tolist() for i in range(150)}
     odd = {200: None, 201: [], 202: [0.0] * 16, 203: [None] + [1.0] * 15, 204: [float("nan")] * 16, 205: [1.0, 2.0], 206: [2.0, 4.0]}
     units = {i: np.array(v) / np.linalg.norm(v) for i, v in vectors.items()}
     linked = lambda i, j: i != j and ({i, j} == {205, 206} or i in units and j in units and units[i] @ units[j] >= 0.95)
     ids = [*vectors, *odd]
     want = components(ids, linked)
-    got = links.embedding_links(spark.createDataFrame([*(vectors | odd).items()], "vec_id long, embedding array<double>")).collect()
+    rows = [*(vectors | odd).items()]                  # every row stands there twice, and counts once
+    got = links.embedding_links(spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == len(ids)
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (sum(linked(i, j) for j in ids), want[i]) for i in ids}
 
 

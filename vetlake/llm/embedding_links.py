@@ -8,8 +8,11 @@ least (d(x,q)**2 - d(x,p)**2) / (2 d(p,q)).  So x is copied to the cells where
 that bound is at most r, and then each cell holds all partners of its own
 vectors and is joined by itself.
 
-Cells are cut into blocks, and each pair of blocks is one group: one matrix
-product, from which only link counts and a spanning star per linked set leave.
+Cells are cut into blocks of bounded size, and each pair of blocks is one
+group.  Within it, vectors are first compared by a few rotated components and
+the length of the rest, which bound the cosine from above; only pairs that may
+reach the threshold are computed in full.  Link counts and a spanning star per
+linked set are all that leaves the group.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +31,11 @@ from vetlake.sources.tables import read_table
 
 MAX_PIVOTS = 4096        # bounds what is broadcast: 4096 vectors
 CELL_ROWS = 20_000       # vectors that a cell is meant for
-BLOCK_ROWS = 2048        # rows of one side of a matrix product
+BLOCK_BYTES = 8 << 20    # size of one side of a pair of blocks
+SLICE_ROWS = 2048        # vectors dealt out to cells at once
+STRIP_ROWS = 512         # rows compared with the other side of a pair at once
+PREFIX = 16              # components that are compared first
+SENT_ROWS = 1 << 16      # vectors that leave a task in one batch
 
 
 def _unit_vectors(batches):
@@ -46,22 +54,51 @@ def _unit_vectors(batches):
         yield pa.record_batch([batch.column("vec_id"), pa.array(units, pa.binary())], names=["vec_id", "unit"])
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """All values of a binary column as one array of numbers."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _split(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column that holds the rows of ``values`` between the given ends."""
+    data = np.ascontiguousarray(values)
+    offsets = np.append(0, ends) * (data.nbytes // max(len(data), 1))
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _linked(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
+    """Which unit vectors of ``x`` and ``y`` have a cosine of at least ``threshold``."""
+    size = x.shape[1]
+    if size > PREFIX:
+        # After one fixed rotation: x.y <= x1.y1 + |x2||y2|, where 1 is the prefix and 2 the rest.
+        turn = np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0][:, :PREFIX]
+        short = []
+        for side in (x, y):
+            first = side @ turn
+            rest = np.sqrt(np.maximum(1 - (first * first).sum(1), 0))
+            short.append(np.column_stack([first, rest]).astype(np.float32))
+        row, column = np.nonzero(short[0] @ short[1].T >= np.float32(threshold - 1e-5))
+        if len(row) * size < len(x) * len(y):
+            out = np.zeros((len(x), len(y)), bool)
+            for at in range(0, len(row), SENT_ROWS):
+                a, b = row[at:at + SENT_ROWS], column[at:at + SENT_ROWS]
+                out[a, b] = np.einsum("ij,ij->i", x[a], y[b]) >= threshold
+            return out
+    return x @ y.T >= threshold
 
 
 def embedding_links(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link vectors whose cosine similarity is at least ``threshold`` (above 0).
 
-    ``vectors`` needs ``vec_id`` (unique) and ``embedding``; further columns
-    are ignored.  Returns vec_id, n_links, component_id (smallest vec_id
+    ``vectors`` needs ``vec_id`` and ``embedding``; further columns are
+    ignored, and equal rows count once.  Returns vec_id, n_links, component_id (smallest vec_id
     reachable) and kept.  Vectors that are null, empty, zero, or hold a null or
     non-finite component link with nothing, and vectors of different length do
     not link.  Rows without a vec_id are left out.
     """
     spark = vectors.sparkSession
     units = materialize(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-                        .where("vec_id is not null").mapInArrow(_unit_vectors, "vec_id long, unit binary"), "units")
+                        .where("vec_id is not null").mapInArrow(_unit_vectors, "vec_id long, unit binary").distinct(), "units")
     # Equal vectors are joined once, with the number of copies.
     distinct = materialize(units.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "distinct")
     sizes = distinct.groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count")).collect()  # one row per vector length
@@ -94,44 +131,62 @@ def _links_of_size(distinct: DataFrame, n: int, threshold: float) -> DataFrame:
         p = pivots.value
         between = np.sqrt(np.maximum(2 - 2 * p @ p.T, 0))
         for whole in batches:
-            for at in range(0, whole.num_rows, BLOCK_ROWS):
-                batch = whole.slice(at, BLOCK_ROWS)
-                squares = 2 - 2 * _matrix(batch.column("unit")) @ p.T
+            for first in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(first, SLICE_ROWS)
+                rep, copies = batch.column("rep").to_numpy(), batch.column("copies").to_numpy()
+                unit = _joined(batch.column("unit"), np.float64).reshape(len(rep), -1)
+                squares = 2 - 2 * unit @ p.T
                 home = squares.argmin(1)
                 gap = squares - squares[np.arange(len(home)), home][:, None]
-                row, cell = np.nonzero(gap <= 2 * radius * between[home] + 1e-9)
-                yield pa.record_batch([pa.array(cell, pa.int32()), pa.array(cell == home[row]), *(batch.column(c).take(pa.array(row)) for c in ("rep", "copies", "unit"))],
-                                      names=["cell", "home", "rep", "copies", "unit"])
-
-    cells = materialize(distinct.mapInArrow(to_cells, "cell int, home boolean, rep long, copies long, unit binary"), "cells")
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    cells = cells.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["cell", "left", "right", "own", "rep", "copies", "unit"]
-    grouped = (cells.where("home").withColumn("own", F.lit(True)).withColumn("left", F.col("block")).withColumn("right", every).select(columns)
-               .union(cells.withColumn("own", F.lit(False)).withColumn("right", F.col("block")).withColumn("left", every).select(columns)))
+                cell, row = np.nonzero((gap <= 2 * radius * between[home] + 1e-9).T)
+                order = np.lexsort((cell == home[row], cell))
+                cell, row = cell[order], row[order]
+                for at in range(0, len(row), SENT_ROWS):
+                    c, i = cell[at:at + SENT_ROWS], row[at:at + SENT_ROWS]
+                    own = c == home[i]
+                    ends = np.append(np.flatnonzero((c[1:] != c[:-1]) | (own[1:] != own[:-1])) + 1, len(c))
+                    yield pa.record_batch([pa.array(c[ends - 1], pa.int32()), pa.array(own[ends - 1]), pa.array(np.diff(ends, prepend=0)),
+                                           *(_split(x[i], ends) for x in (rep, copies, unit))], names=["cell", "home", "n", "reps", "copies", "units"])
+
+    # A row holds all vectors that one slice sends to a cell.
+    cells = materialize(distinct.mapInArrow(to_cells, "cell int, home boolean, n long, reps binary, copies binary, units binary"), "cells")
+    block_rows = max(1, BLOCK_BYTES // len(chosen[0].unit))
+    needed = [F.ceil(F.coalesce(F.sum(n), F.lit(1)) / block_rows).cast("int") for n in (F.when(F.col("home"), F.col("n")), F.col("n"))]
+    blocks = cells.groupBy("cell").agg(needed[0].alias("lefts"), needed[1].alias("rights"))
+    cells = cells.join(blocks, "cell").withColumn("deal", F.xxhash64("reps"))
+
+    def numbers(n):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    columns = ["cell", "left", "right", "own", "reps", "copies", "units"]
+    grouped = (cells.where("home").withColumn("own", F.lit(True)).withColumn("left", F.pmod("deal", "lefts").cast("int")).withColumn("right", numbers("rights")).select(columns)
+               .union(cells.withColumn("own", F.lit(False)).withColumn("right", F.pmod("deal", "rights").cast("int")).withColumn("left", numbers("lefts")).select(columns)))
 
     def join(table: pa.Table) -> pa.Table:
-        own = table["own"].to_numpy()
-        rep, copies, unit = table["rep"].to_numpy(), table["copies"].to_numpy(), _matrix(table["unit"])
-        a, b = rep[own], rep[~own]
-        linked = unit[own] @ unit[~own].T >= threshold
+        sides = []
+        for side in (table.filter(table["own"]), table.filter(pc.invert(table["own"]))):
+            rep = _joined(side["reps"], np.int64)
+            sides += [rep, _joined(side["copies"], np.int64), _joined(side["units"], np.float64).reshape(len(rep), -1)]
+        a, _, x, b, copies, y = sides
+        strips = [stars(a[at:at + STRIP_ROWS], x[at:at + STRIP_ROWS], b, copies, y) for at in range(0, len(a) if len(b) else 0, STRIP_ROWS)]
+        return pa.table({name: np.concatenate([np.zeros(0, np.int64), *(s[i] for s in strips)]) for i, name in enumerate(("rep", "other", "n"))})
+
+    def stars(a, x, b, copies, y):
+        """Link counts of ``a``, and for each linked vector the smallest id of its linked set."""
+        linked = _linked(x, y, threshold)
         linked &= a[:, None] != b
-        counts = linked @ copies[~own].astype(np.float64)
-        has = counts > 0
-        linked, a, counts = linked[has], a[has], counts[has]
-        used = linked.any(0)
-        linked, b = linked[:, used], b[used]
+        has, used = linked.any(1), linked.any(0)
+        linked, a, b = linked[has][:, used], a[has], b[used]
+        counts = linked @ copies[used].astype(np.float64)
         low, far = a.copy(), np.iinfo(np.int64).max
-        while len(a):                                # smallest id of each linked set, passed along its links
+        while len(a):                                # passed along the links until nothing changes
             across = np.minimum(b, np.where(linked, low[:, None], far).min(0))
             new = np.minimum(low, np.where(linked, across, far).min(1))
             if (new == low).all():
                 break
             low = new
         across = np.where(linked, low[:, None], far).min(0) if len(a) else b
-        return pa.table({"rep": np.concatenate([a, b]), "other": np.concatenate([low, across]),
-                         "n": np.concatenate([counts.astype(np.int64), np.zeros(len(b), np.int64)])})
+        return np.concatenate([a, b]), np.concatenate([low, across]), np.concatenate([counts.astype(np.int64), np.zeros(len(b), np.int64)])
 
     return grouped.groupBy("cell", "left", "right").applyInArrow(join, "rep long, other long, n long")
 
