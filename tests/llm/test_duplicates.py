@@ -111,6 +111,17 @@ def test_remove_repeats(spark, monkeypatch, piece):
     assert {r.doc_id: hashlib.sha256(r.kept).digest() for r in got} == without_repeats(rows, 100)
 
 
+def test_a_repeated_row_is_no_copy_of_itself(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GATHERED_ROWS", 50)
+    rows = edited_texts() + [(1000, "a" * 300)]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    got = [(r.doc_id, hashlib.sha256(r.kept).digest()) for r in repeats.remove_repeats(docs).collect()]
+    assert len(got) == 2 * len(rows) and dict(got) == without_repeats(rows, 100) and len(set(got)) == len(rows)
+    text = "".join(chr(97 + i * i % 23) for i in range(150))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    assert [r.doc_id for r in repeats.cut_texts(docs).collect()] == [1, 1]
+
+
 def test_cut_texts_keeps_columns_and_characters(spark):
     rows = [(1, "x" + "é" * 80, 81), (2, "é" * 80 + "y", 81), (3, None, None), (4, "short", 5)]
     got = repeats.cut_texts(spark.createDataFrame(rows, "doc_id long, text string, n_chars int")).collect()

@@ -28,6 +28,11 @@ def test_encode():
     assert [encode(t, BYTE_BPE).tolist() for t in TEXTS] == [*expected(BYTE_BPE).values()]
 
 
+def test_encode_long_white_space():
+    text = "a" + " " * 1_100_000 + "b"
+    assert encode(text, BYTE_BPE).tolist() == Tokenizer.from_file(BYTE_BPE).encode(text, add_special_tokens=False).ids
+
+
 def test_pack(docs):
     rows = packing.pack(docs, BYTE_BPE, capacity=64).collect()
     whole, bins = {}, {}

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The pre-tokenisation pattern of byte-level BPE tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +37,14 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encode(text: str | None, path: str) -> np.ndarray:
     """Token ids of a text, as the tokenizer file at ``path`` defines them;
     null is empty, and nothing is added before or after.
@@ -43,4 +52,7 @@ def encode(text: str | None, path: str) -> np.ndarray:
     The merges run in a faster library than the one that the file is written
     for; the tests hold the ids of both against each other.
     """
-    return _encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        return _encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:           # it gives up on a million white-space characters in a row
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -107,10 +107,12 @@ def _placed(batches, length: int):
 
 def _ranked(parts: list[tuple], names: list[str]) -> pa.RecordBatch:
     """Sort gathered rows by name and place.  The first row of each name stays
-    open; for the others an earlier one is known, and they need no more names."""
+    open; for the others an earlier one is known, and they need no more names.
+    A place that comes twice, from a repeated document row, is kept once."""
     columns = [np.concatenate(x) for x in zip(*parts)]
     name, doc_id, start = columns[:3]
     order = np.lexsort((start, doc_id, name))
+    order = order[np.append(True, (np.diff(name[order]) != 0) | (np.diff(doc_id[order]) != 0) | (np.diff(start[order]) != 0))[:len(order)]]
     name = name[order]
     is_open = np.append(True, name[1:] != name[:-1])[:len(name)]
     kept = {"doc_id", "start", "last"}
@@ -132,16 +134,19 @@ def _gathered(parts, names: list[str]):
 
 
 def _rerank(rows: DataFrame) -> DataFrame:
-    """Rank open rows of all tasks together: only the first of each name stays open."""
+    """Rank open rows of all tasks together: only the first of each name stays
+    open.  An open place that several tasks found is kept once."""
     def ranked(batches):
-        last = None
+        last = (None, None, None)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            name, is_open = batch.column("name").to_numpy(), batch.column("open").to_numpy(zero_copy_only=False)
-            new = np.append(last is None or name[0] != last, name[1:] != name[:-1])
-            last = name[-1]
-            yield batch.set_column(batch.schema.get_field_index("open"), "open", pa.array(new & is_open))
+            is_open = batch.column("open").to_numpy(zero_copy_only=False)
+            keys = [batch.column(c).to_numpy() for c in ("name", "doc_id", "start")]
+            new, moved, at = [np.append(x[0] != y, x[1:] != x[:-1]) for x, y in zip(keys, last)]
+            last = tuple(x[-1] for x in keys)
+            batch = batch.set_column(batch.schema.get_field_index("open"), "open", pa.array(new & is_open))
+            yield batch.filter(pa.array(~is_open | new | moved | at))
 
     # Closed rows are dealt out by their place, so that a common passage does not fill one task.
     return rows.repartition(F.when(F.col("open"), F.col("name")).otherwise(F.xxhash64("doc_id", "start"))).sortWithinPartitions("name", "doc_id", "start").mapInArrow(ranked, rows.schema)
@@ -237,10 +242,11 @@ def _place(doc_id, start):
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Cut repeated strings out of every text.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; further columns are
-    ignored, a null text counts as empty, and rows without a doc_id are left
-    out.  Returns doc_id, n_bytes, spans (what was cut) and kept, the bytes
-    that remain; a cut may fall inside a character.
+    ``docs`` needs ``doc_id`` and ``text``; further columns are ignored, a null
+    text counts as empty, and rows without a doc_id are left out.  A row that
+    stands there twice is no copy of itself: both get the result of one.
+    Returns doc_id, n_bytes, spans (what was cut) and kept, the bytes that
+    remain; a cut may fall inside a character.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
                .where("doc_id is not null")
@@ -267,7 +273,8 @@ def cut_texts(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A cut never splits a character: one that a repeat covers only in part is
     kept.  Texts without repeats, nulls included, stay as they are; documents
-    of which nothing but white space is left are dropped.
+    of which nothing but white space is left are dropped.  A row that stands
+    there twice is no copy of itself, and both stay.
     """
     spans = materialize(repeated_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
                                        .where("doc_id is not null"), length), "spans")
