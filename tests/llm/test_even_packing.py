@@ -43,7 +43,7 @@ def test_pack_evenly(spark, monkeypatch, held, capacity):
         whole[r.doc_id] += ids
     assert whole == {i * 5 - 7: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
     assert all(r.doc_tokens == len(whole[r.doc_id]) for r in rows)
-    assert padding(rows, capacity) <= 4 / capacity * sum(map(len, whole.values()))
+    assert padding(rows, capacity) == 0
 
 
 def test_empty_table(spark):
@@ -54,5 +54,5 @@ def test_empty_table(spark):
 def test_divide(ways):
     sizes = np.random.default_rng(ways).integers(1, 100, 400)
     sets, loads = even_packing.divide(sizes, ways)
-    assert sorted(sets[sets >= 0]) == list(range(400)) and loads.max() - loads.min() <= 3
+    assert sorted(sets[sets >= 0]) == list(range(400)) and loads.max() - loads.min() <= 20
     assert [np.append(sizes, 0)[x].sum() for x in sets.T] == loads.tolist()

@@ -5,8 +5,9 @@ into pieces of up to a quarter of a sequence and divided among as many
 sequences as the tokens need.  Partial partitions, each with one piece for
 every sequence, are merged by the largest difference first: the fullest
 sequence of one meets the emptiest of the other, so their imbalances cancel
-out.  If a sequence still exceeds its capacity, the tokens are divided among
-more sequences; where that would leave much room empty, pieces are made smaller.
+out.  If a sequence exceeds its capacity, there are too few sequences for the
+tokens, and fewer tokens are divided among them.  The small room that is left
+in each, 1 % or so, is filled exactly by cutting up the last documents.
 
 Each task packs the documents that it encodes, a few million tokens at a time,
 and nothing is shuffled.  Its last tokens, fewer than a sequence holds, go into
@@ -16,6 +17,7 @@ sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import heapq
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +34,6 @@ from vetlake.sources.tables import read_table
 LOCAL_TOKENS = 4 << 20     # ids that a task holds while it packs them
 SLICE_BYTES = 1 << 20      # text bytes encoded at once
 CACHED_IDS = 4 << 20       # ids of known words that a worker keeps
-MOST_SLACK = 0.002         # share of a sequence that may stay empty before pieces are made smaller
-SMALLEST = 16              # pieces are not made smaller than this
 
 
 class WordEncoder:
@@ -43,6 +43,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")       # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -136,35 +137,35 @@ def arrange(sizes: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarray, .
     out = [(full, start, np.full(len(full), capacity), np.arange(len(full)), np.zeros(len(full), np.int64))]
     used, rest = len(full), sizes - whole
     ends, total = np.cumsum(rest), int(rest.sum())
-    most, slack, even = max(capacity // 4, 1), 1, 0
-    while capacity > slack and (ways := total // (capacity - slack)):
-        even = ways * (capacity - slack)                   # tokens to divide; those behind them are the remainder
-        own, first, end = _cut(ends, np.append(_parts(rest, most), even))
+    ways, room, parts = total // capacity, max(capacity // 128, 1), _parts(rest, max(capacity // 4, 1))
+    while ways:
+        even = ways * max(capacity - room, 0)              # tokens to divide; those behind them fill the room that is left
+        own, first, end = _cut(ends, np.append(parts, even))
         own, first, end = (x[end <= even] for x in (own, first, end))
         sets, loads = divide(end - first, ways)
         if loads.max() <= capacity:
             break
-        slack *= 2                                         # so the number of sequences rises
-        if slack > capacity * MOST_SLACK and most > SMALLEST:
-            most, slack = most // 2, 1
+        room *= 2                                          # more sequences for each token
 
     def piece(own, first, end):
         return own, whole[own] + first - (ends - rest)[own], end - first
 
-    if even:
+    if ways:
         lengths = np.where(sets >= 0, np.append(end - first, 0)[sets], 0)
         offsets, there = np.cumsum(lengths, 0) - lengths, sets >= 0
         chosen = sets[there]
         out.append((*piece(own[chosen], first[chosen], end[chosen]), used + np.nonzero(there)[1], offsets[there]))
-        used += ways
-    # The remainder: sequences of 1, 2, 4, ... tokens, or pieces for the next call.
-    bounds = even + np.cumsum(_powers_of_two(int(ends[-1]) - even) if last else [0])
-    own, first, end = _cut(ends, np.append(bounds, even))
+    else:
+        even, loads = 0, np.zeros(0, np.int64)
+    # What is left fills those sequences exactly, and then ones of 1, 2, 4, ... tokens, or waits for the next call.
+    filled = np.append(loads, np.zeros(len(powers := _powers_of_two(total - ways * capacity) if last else []), np.int64))
+    bounds = even + np.cumsum([*(capacity - loads), *powers])
+    own, first, end = _cut(ends, np.append(bounds, even).astype(np.int64))
     own, first, end = (x[first >= even] for x in (own, first, end))
-    if len(own):
-        sequence = np.searchsorted(bounds, end) if last else np.full(len(own), -1 - used)
-        begin = np.append(even, bounds)[sequence] if last else first
-        out.append((*piece(own, first, end), used + sequence, first - begin))
+    sequence = np.searchsorted(bounds, end)
+    waits = sequence == len(bounds)
+    begin, filled = np.append(even, bounds), np.append(filled, 0)
+    out.append((*piece(own, first, end), np.where(waits, -1, used + sequence), (first - begin[sequence] + filled[sequence]).astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
