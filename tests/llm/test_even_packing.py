@@ -8,7 +8,7 @@ from vetlake.llm import even_packing
 from vetlake.llm.encoding import tokenizer_file
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
-TEXTS = ["", None, "Hello  world,\n\n it's 12³½ ñ é", "a <|endoftext|> b<|ENDOFTEXT|>", "\x85 x\x1cy　z ", "word " * 900, "no" * 3000, "ß" * 500 + " x " + "y" * 900, " ́a"]
+TEXTS = ["", None, "Hello  world,\n\n it's 12³½ ñ é", "a <|endoftext|> b<|ENDOFTEXT|> <|endoftext|>. <|EndOfText|>, It's. A, A. é, é! x?! \'S, i'll.", "\x85 x\x1cy　z ", "word " * 900, "no" * 3000, "ß" * 500 + " x " + "y" * 900, " ́a"]
 
 
 def padding(rows, capacity):

@@ -16,6 +16,7 @@ sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 from functools import lru_cache
@@ -28,18 +29,25 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vetlake.llm.encoding import tokenizer_file
-from vetlake.llm.words import Texts, prefix_hashes, slices, span_hashes, texts_of, words_of
+from vetlake.llm.words import LOWER, Texts, prefix_hashes, slices, span_hashes, texts_of, words_of
 from vetlake.sources.tables import read_table
 
 LOCAL_TOKENS = 4 << 20     # ids that a task holds while it packs them
 SLICE_BYTES = 1 << 20      # text bytes encoded at once
 CACHED_IDS = 4 << 20       # ids of known words that a worker keeps
+JOINED_WORDS = 500         # new words encoded in one go
+MARKS = ".,;:!?"
+IS_MARK = np.isin(np.arange(256), [ord(x) for x in MARKS])
+IS_LETTER = (LOWER >= ord("a")) & (LOWER <= ord("z"))
 
 
 class WordEncoder:
     """Token ids of whole texts from those of their words, each encoded once.
 
-    Words lie between ASCII white space, across which the tokenizer never looks.
+    Words lie between ASCII white space, across which the tokenizer never
+    looks.  Where it also separates a punctuation mark from a letter before it,
+    marks at the end are words of their own, and where it ignores case, so does
+    the search for known words.
     """
 
     def __init__(self, path: str):
@@ -47,8 +55,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        letters, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self.case = LOWER if self._ids(letters) == self._ids(upper) else np.arange(256, dtype=np.uint8)
+        self.parts_marks = all(self._ids(x + m) == self._ids(x) + self._ids(m) for x in letters + upper for m in MARKS) and \
+            not any(m.encode() in x for m in MARKS for x in self.special)
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _words(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """First word of each text; start, end and hash of each word."""
+        words, data = words_of(texts), texts.data
+        start, end, first = words.start, words.end, words.first
+        if self.parts_marks and len(start):
+            marked = IS_MARK[data[end - 1]] & IS_LETTER[data[end - 2]] & (end - start > 1)
+            first = first + np.append(0, np.cumsum(marked))[first]
+            twice = np.repeat(np.arange(len(start)), 1 + marked)
+            mark = np.append(False, twice[1:] == twice[:-1])
+            start, end = np.where(mark, end[twice] - 1, start[twice]), end[twice] - np.append(mark[1:], False)
+        sums = prefix_hashes(self.case[data])
+        hashes = span_hashes(sums, start, end) if len(start) else words.hash
+        # Special strings count as written, so words that hold one in any case are hashed as written.
+        lower = self.case[data].tobytes()
+        for special in self.special if self.case is LOWER else ():
+            at = lower.find(special.lower())
+            while at >= 0:
+                word = np.searchsorted(start, at, "right") - 1
+                own = hashlib.blake2b(data[start[word]:end[word]].tobytes(), digest_size=8)
+                hashes[word] = int.from_bytes(own.digest(), "little")
+                at = lower.find(special.lower(), at + 1)
+        return first, start, end, hashes
+
     def _forget(self) -> None:
         self.hash, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -57,28 +96,44 @@ class WordEncoder:
         place = np.searchsorted(self.hash, hashes)
         return place, self.hash[np.minimum(place, len(self.hash) - 1)] == hashes if len(self.hash) else np.zeros(len(hashes), bool)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words, one after another, and how many each has.  Many
+        words are encoded in one go, with a special string between them."""
+        ids, sizes = [], []
+        for i in range(0, len(words), JOINED_WORDS):
+            part = words[i:i + JOINED_WORDS]
+            if self.special:
+                mark = self.special[0].decode()
+                own = np.array(self._ids(mark.join(part)), np.uint32)
+                between = own == self.tokenizer.token_to_id(mark)
+                if between.sum() == len(part) - 1:             # no word holds that string itself
+                    ids.append(own[~between])
+                    sizes.append(np.diff(np.concatenate([[-1], np.flatnonzero(between), [len(own)]])) - 1)
+                    continue
+            each = [self._ids(x) for x in part]
+            ids.append(np.array([i for x in each for i in x], np.uint32))
+            sizes.append(np.array([len(x) for x in each]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text begins and the last ends."""
-        words = words_of(texts)
-        # Hashed as written: the tokenizer's special strings are told apart by case.
-        hashes = span_hashes(prefix_hashes(texts.data), words.start, words.end) if len(words.start) else words.hash
+        first, first_byte, end, hashes = self._words(texts)
         distinct, example, back = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.ids) > CACHED_IDS:
             self._forget()
         new = ~self._find(distinct)[1]
         if new.any():
             data = texts.data.tobytes()
-            spans = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)]
-            size = np.array([len(x) for x in found], np.int64)
+            spans = zip(first_byte[example[new]].tolist(), end[example[new]].tolist())
+            ids, size = self._encode_words([data[a:b].decode() for a, b in spans])
             start = len(self.ids) + np.cumsum(size) - size
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, size.sum())])
+            self.ids = np.concatenate([self.ids, ids])
             at = np.searchsorted(self.hash, distinct[new])
             self.hash, self.start, self.size = (np.insert(x, at, y) for x, y in ((self.hash, distinct[new]), (self.start, start), (self.size, size)))
         known = self._find(distinct)[0]
         start, size = self.start[known][back], self.size[known][back]
         ends = np.append(0, np.cumsum(size))
-        return self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])], ends[words.first]
+        return self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])], ends[first]
 
 
 @lru_cache(maxsize=1)
