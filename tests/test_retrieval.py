@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_for
 from vetlake.functions.embedding import embed_text, token_count
-from vetlake.operators import retrieval, vectors
+from vetlake.operators import cell_index, retrieval, vectors
+from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
 
@@ -115,21 +116,62 @@ def test_knowledge_search_equals_full_scan(spark, sf01):
         assert np.allclose([x[2] for x in rows], [x[1] for x in want[sid]], atol=1e-6)
 
 
-def test_vector_ann_recall(spark, sf01):
-    cur = vectors.current_vectors(read_table(spark, sf01, "vector_index"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_vector_ann_recall(spark, data_dir, tmp_path, scale):
+    cur = materialize(vectors.current_vectors(read_table(spark, f"{data_dir}/{scale}", "vector_index")), "current")
     exact = {}
     for r in vectors.vector_topk(cur, 5).collect():
-        exact.setdefault(r.query_id, set()).add(r.id)
+        exact.setdefault(r.query_id, {})[r.id] = r.score
     approx = {}
-    for r in vectors.vector_ann(spark, cur, 5).collect():
+    for r in vectors.vector_ann(spark, cur, str(tmp_path / "index"), 5).collect():
         approx.setdefault(r.query_id, []).append(r)
     recalls = []
     for qid, ids in exact.items():
-        rows = approx.get(qid, [])
-        assert len(rows) == len(ids)
-        assert sorted(x.rank for x in rows) == list(range(1, len(rows) + 1))
-        recalls.append(len(ids & {x.id for x in rows}) / len(ids))
-    assert np.mean(recalls) >= 0.9
+        rows = sorted(approx.pop(qid), key=lambda r: r.rank)
+        assert [x.rank for x in rows] == list(range(1, len(ids) + 1)) and rows == sorted(rows, key=lambda r: (-r.score, r.id))
+        assert all(r.score == pytest.approx(ids[r.id], abs=1.1e-6) for r in rows if r.id in ids)
+        recalls.append(len(ids.keys() & {x.id for x in rows}) / len(ids))
+    assert np.mean(recalls) >= 0.9 and not approx
+
+
+def files(path):
+    return {str(f): f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+
+
+def test_the_stored_index_is_reused_and_grows(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 64)) * 3
+    rows = [(f"v{i}", (centres[i % 20] + rng.normal(size=64)).tolist()) for i in range(2000)]
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} string, vector array<float>")
+    path = tmp_path / "index"
+    index = cell_index.build_index(spark, str(path), frame([*rows, ("none", None), ("zero", [0.0] * 64), ("short", [1.0])], "id"))
+    assert index.rows().count() == 2000 and len(index.codebooks) == 16
+    built = files(path)
+
+    again = cell_index.open_index(spark, str(path), None)          # builds nothing, so it needs no vectors
+    query = frame([("q", rows[7][1]), ("unusable", None)], "query_id")
+    found = again.search(query, k=3, probes=2)
+    assert found.first().id == "v7" and found.count() == 3 and files(path) == built
+    # Only the two visited cells are read: the files of all others can hold garbage meanwhile.
+    x = np.array(rows[7][1]) / np.linalg.norm(rows[7][1])
+    visited = {f"cell={i}" for i in np.argsort(((index.centroids - x) ** 2).sum(1))[:2]}
+    others = {f: f.read_bytes() for f in (path / "cells").rglob("*.parquet") if f.parent.name not in visited}
+    for f in others:
+        f.write_bytes(b"garbage")
+    assert len(others) >= 14 and again.search(query, k=3, probes=2).count() == 3
+    for f, content in others.items():
+        f.write_bytes(content)
+    built = files(path)
+
+    # More results than two cells hold: further cells are visited.
+    assert again.search(query, k=1999, probes=1).count() == 1999
+
+    # A new vector joins its cell; one that moves leaves its old cell; no other file changes.
+    again.add(frame([("new", (np.array(rows[7][1]) * 2).tolist()), ("v8", rows[7][1])], "id"))
+    assert {r.id for r in again.search(query, k=3, probes=2).collect()} == {"v7", "v8", "new"}
+    assert again.rows().count() == 2001 and again.rows().where("id = 'v8'").count() == 1
+    kept = {f for f, t in files(path / "cells").items() if built.get(f) == t}
+    assert len({f.rsplit("cell=", 1)[1].split("/")[0] for f in kept}) >= 12
 
 
 def test_vector_centroid_laws(spark, sf01):
