@@ -15,6 +15,10 @@ record excerpts, captions and queries), which bounds the per-row work.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +71,18 @@ def embed_text(text) -> Column:
 
 def token_count(text) -> Column:
     return F.coalesce(F.size(tokens(text)), F.lit(0)).cast("int")
+
+
+def text_vector(text: Column, embedder: Callable[[pd.Series], pd.Series] | None = None) -> Column:
+    """The vector of a text by a caller's ``embedder``, which takes a Series of
+    texts and returns one of vectors for each Arrow batch; by default texts are
+    embedded by signed feature hashing."""
+    if embedder is None:
+        return embed_text(text)
+
+    @F.pandas_udf("array<float>")
+    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield embedder(batch)
+
+    return embed(text)

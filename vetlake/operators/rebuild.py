@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetlake.functions.embedding import embed_text
+from vetlake.functions.embedding import text_vector
 from vetlake.functions.vectors import is_usable
 from vetlake.operators.retrieval import chunk_articles, photo_text
 from vetlake.operators.vectors import current_vectors, stale_embeddings
@@ -40,12 +40,7 @@ def rebuild_embeddings(current: DataFrame, texts: DataFrame, current_model: str
               .when(F.col("source_type").isin("kb", "query"), F.col("source_type")))
     found = stale.withColumn("origin", origin).join(texts, ["origin", "source_id"]).where("text is not null")
 
-    @F.pandas_udf("array<float>")
-    def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield embedder(batch)
-
-    made = found.select("embedding_id", (embed("text") if embedder else embed_text("text")).alias("new"))
+    made = found.select("embedding_id", text_vector(F.col("text"), embedder).alias("new"))
     # Written once, so that the filter below does not embed every text again.
     made = sinks.materialize(made, "rebuilt-vectors").where(is_usable("new"))
     joined = current.join(stale.select("embedding_id", F.lit(True).alias("stale")), "embedding_id", "left").join(
