@@ -17,6 +17,7 @@ DataFrame operations:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vetlake.session import shared_dir
 
@@ -67,13 +68,19 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str] | str,
-               partition_by: str | None = None, cluster_by=()) -> None:
+               partition_by: str | None = None, cluster_by=(), dated_keys: bool = False) -> None:
     """Append rows whose key is absent from the table; rows are first made
-    unique by key."""
+    unique by key.
+
+    With ``dated_keys``, rows of the same key always share their partition, so
+    only the keys in the partitions of the new rows are read."""
     keys = [key] if isinstance(key, str) else list(key)
     fresh = df.dropDuplicates(keys)
     existing = read_existing(spark, path)
     if existing is not None:
+        if dated_keys:
+            dates = [row[0] for row in df.select(partition_by).distinct().collect()]     # one row per date
+            existing = existing.where(F.col(partition_by).isin(dates))
         # Stage the new rows first: a job must not append to a table it is
         # still reading, or rows can be lost.
         fresh = materialize(fresh.join(existing.select(*keys), keys, "left_anti"), "append-stage")

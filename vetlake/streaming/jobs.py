@@ -53,8 +53,9 @@ def _source(spark: SparkSession, schema, source_dir: str, max_files: int | None)
 def daily_logs_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                       max_files: int | None = None, **trigger) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Rows with the same log_id are copies, so they share their date.
         sinks.append_new(spark, batch, table, "log_id", DAILY_LOGS.partition_column,
-                         DAILY_LOGS.cluster)
+                         DAILY_LOGS.cluster, dated_keys=True)
     return _run(_source(spark, DAILY_LOGS.schema, source_dir, max_files), write, checkpoint,
                 **trigger)
 
