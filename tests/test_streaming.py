@@ -1,5 +1,7 @@
 """Streams equal their batch counterparts across a restart and redelivery."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -8,6 +10,8 @@ import pyarrow.parquet as pq
 from helpers import spark_rows
 from vetlake.operators import triage
 from vetlake.plans import ingest
+from vetlake.schemas import INTAKE_DDL
+from vetlake.sources.sinks import read_existing
 from vetlake.sources.tables import read_table, table_path
 from vetlake.streaming import jobs
 
@@ -103,14 +107,46 @@ def test_trigger_counts_stream(spark, sf01):
         assert g.deliveries >= w["rows"] and g.redeliveries >= w["re"]
 
 
+SIDE_TABLES = {"media_assets": ["created_at"], "health_events": ["created_at"], "medications": ["created_at", "updated_at"],
+               "vector_index": ["updated_at"], "pii_findings": [], "quarantine": [], "quarantine_rows": []}
+
+
 def test_ingest_stream_equals_batch(spark, sf01):
     src, hold, files = stage(sf01, "trigger_messages", "received_at")
-    store = tempfile.mkdtemp(prefix="ingest-stream-")
-    pages = read_table(spark, sf01, "ocr_pages")
-    run_twice(lambda: jobs.ingest_stream(spark, src, pages, store, store + "/ckpt", 1),
+    store, batch_store = tempfile.mkdtemp(prefix="ingest-stream-"), tempfile.mkdtemp(prefix="ingest-batch-")
+    pages, stored = read_table(spark, sf01, "ocr_pages"), read_table(spark, sf01, "media_assets")
+    run_twice(lambda: jobs.ingest_stream(spark, src, pages, store, store + "/ckpt", 1, stored),
               src, hold, files)
     got = spark_rows(jobs.ingested(spark, store))
-    batch_store = tempfile.mkdtemp(prefix="ingest-batch-")
-    want = spark_rows(ingest.ingest_batch(spark, read_table(spark, sf01, "trigger_messages"),
-                                          pages, batch_store))
+    want = spark_rows(ingest.ingest_batch(spark, read_table(spark, sf01, "trigger_messages"), pages, batch_store, stored=stored))
     assert key(got) == key(want)
+    captions = 0
+    for table, written_at in SIDE_TABLES.items():
+        if not os.path.exists(f"{batch_store}/{table}"):
+            continue
+        one, other = (spark.read.parquet(f"{x}/{table}") for x in (store, batch_store))
+        columns = sorted(set(other.columns) - set(written_at))
+        assert key(spark_rows(one.select(columns))) == key(spark_rows(other.select(columns))), table
+        captions += one.where("caption is not null").count() if table == "media_assets" else 0
+    assert captions
+
+
+def test_an_earlier_announcement_replaces_what_followed_from_a_later_one(spark, tmp_path):
+    # Announcements and records made up for the test.
+    def send(message_id, minute, uri):
+        at = dt.datetime(2025, 5, 1, 12, minute, tzinfo=dt.timezone.utc)
+        data = json.dumps({"asset_id": "a", "pet_id": "p", "gcs_uri": uri, "filename": "x.pdf", "asset_type": "pdf", "uploaded_at": at.isoformat()})
+        spark.createDataFrame([dict(message_id=message_id, publish_time=at, received_at=at, delivery_attempt=1, data=data)],
+                              INTAKE_DDL["trigger_messages"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "source"))
+
+    at = dt.datetime(2025, 5, 2, tzinfo=dt.timezone.utc)
+    pages = spark.createDataFrame([dict(gcs_uri="late", page_no=1, text="Visit date: 2025-04-01\nDiagnosis: otitis", confidence=1.0, processed_at=at),
+                                   dict(gcs_uri="early", page_no=1, text="no visit", confidence=1.0, processed_at=at)], INTAKE_DDL["ocr_pages"])
+    store, events = str(tmp_path / "store"), []
+    for message_id, minute, uri in [(1, 30, "late"), (2, 40, "early"), (3, 10, "early")]:
+        send(message_id, minute, uri)
+        jobs.ingest_stream(spark, str(tmp_path / "source"), pages, store, str(tmp_path / "checkpoint")).awaitTermination()
+        tables = [read_existing(spark, f"{store}/{t}") for t in ("health_events", "vector_index")]
+        events.append((jobs.ingested(spark, store).first().ocr_text, *(0 if t is None else t.count() for t in tables)))
+    text = "Visit date: 2025-04-01\nDiagnosis: otitis"
+    assert events == [(text, 1, 1), (text, 1, 1), ("no visit", 0, 0)]

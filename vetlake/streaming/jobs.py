@@ -14,25 +14,35 @@ replayed micro-batch overwrites only its own partial results.
   batch id, and the final counts merge them.
 * ``triage_stats_stream``: sessions kept once per ``session_id``; the audit
   statistics are computed from that table.
-* ``ingest_stream``: the batch ingestion applied to each micro-batch; the
-  assets a batch touches are recomputed from every stored delivery, so the
-  result equals one batch run over all messages.
+* ``ingest_stream``: the batch ingestion applied to each micro-batch.  Keyed
+  state holds the earliest announcement of each asset; only assets with a new
+  earliest one are stored (again), so all tables equal those of one batch run
+  over all messages, and no batch reads earlier messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType, _parse_datatype_string
 
 from vetlake.functions.json import plain_or_base64_json
 from vetlake.operators import triage
 from vetlake.plans import ingest
-from vetlake.schemas import DAILY_LOGS, INTAKE_DDL, TRIAGE_SESSIONS
+from vetlake.schemas import DAILY_LOGS, INTAKE_DDL, MEDIA_ASSETS, TRIAGE_SESSIONS
 from vetlake.sources import sinks
 
 
+# An announcement, in the order by which the earliest one is chosen.
+ANNOUNCED = StructType().add("published", LongType()).add("message_id", LongType())
+for _name in ingest.MESSAGE_FIELDS:
+    ANNOUNCED = ANNOUNCED.add(_name, StringType())
+ANNOUNCED = ANNOUNCED.add("again", BooleanType())
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None,
          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -116,20 +126,57 @@ def triage_stats(spark: SparkSession, table: str) -> DataFrame:
     return triage.triage_audit_stats(spark.read.parquet(table))
 
 
-def ingest_stream(spark: SparkSession, source_dir: str, pages: DataFrame, store: str,
-                  checkpoint: str, max_files: int | None = None, **trigger) -> StreamingQuery:
+class EarliestDelivery(StatefulProcessor):
+    """Remembers the earliest announcement of each asset, and passes on those
+    that are earlier than what it knew; ``again`` if it had passed on another."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.known = handle.getValueState("earliest", StructType([f for f in ANNOUNCED if f.name != "again"]))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        def order(values):
+            return [(x is not None, x) if x is not None else (False,) for x in values]     # null comes first
+
+        first = min((tuple(row) for row in rows), key=order)
+        known = self.known.get()
+        if known is None or order(first) < order(known):
+            self.known.update(first)
+            yield Row(**dict(zip(ANNOUNCED.names, (*first, known is not None))))
+
+    def close(self) -> None:
+        pass
+
+
+def ingest_stream(spark: SparkSession, source_dir: str, pages: DataFrame, store: str, checkpoint: str,
+                  max_files: int | None = None, stored: DataFrame | None = None, **trigger) -> StreamingQuery:
+    """Ingest announcements as they arrive.  ``stored`` are assets from before;
+    those that are announced again keep their caption, tags and the like."""
     schema = _parse_datatype_string(INTAKE_DDL["trigger_messages"])
-    log_path = store + "/message_log"
+    decoded = ingest.decode_messages(_source(spark, schema, source_dir, max_files))
+    valid = F.col("reject_reason").isNull()
+    announced = decoded.where(valid).select(F.unix_micros("publish_time").alias("published"), "message_id", *ingest.MESSAGE_FIELDS)
+    earliest = announced.groupBy("asset_id").transformWithState(
+        EarliestDelivery(), ANNOUNCED, outputMode="Append", timeMode="None")
+    rejected = decoded.where(~valid).select("publish_time", "message_id", "asset_id", "reject_reason", "data")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raw = ingest.decode_messages(batch).select(*batch.columns, "asset_id", ingest.content_digest().alias("digest"))
-        sinks.append_new(spark, raw, log_path, ["message_id", "delivery_attempt", "digest"])
-        touched = raw.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
-        log = spark.read.parquet(log_path)
-        affected = log.join(touched, "asset_id", "left_semi").unionByName(
-            raw.where(F.col("asset_id").isNull())).drop("asset_id", "digest")
-        ingest.ingest_batch(spark, affected, pages, store)
-    return _run(_source(spark, schema, source_dir, max_files), write, checkpoint, **trigger)
+        rows = sinks.materialize(batch, "announced")
+        firsts = rows.where("reject_reason is null").withColumn("publish_time", F.timestamp_micros("published"))
+        known = sinks.read_existing(spark, store + "/media_assets", MEDIA_ASSETS.schema)
+        if stored is not None:
+            before = stored.select(*MEDIA_ASSETS.columns)
+            known = before if known is None else known.select(*MEDIA_ASSETS.columns).union(before.join(known, "asset_id", "left_anti").select(*MEDIA_ASSETS.columns))
+        ingest.store_assets(spark, ingest.with_texts(firsts, pages), rows.where("reject_reason is not null"), store, stored=known,
+                            renewed=firsts.where("again").select("asset_id"))
+
+    # The state store must be one that can hold more than fits in memory.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _run(earliest.unionByName(rejected, allowMissingColumns=True), write, checkpoint, **trigger)
+    finally:
+        spark.conf.set(provider, before)
 
 
 def ingested(spark: SparkSession, store: str) -> DataFrame:
