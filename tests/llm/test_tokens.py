@@ -70,5 +70,7 @@ def test_token_store(spark, docs):
 
 @pytest.mark.parametrize("chunk, overlap", [(1 << 16, 256), (200, 20)])
 def test_token_counts(docs, chunk, overlap):
-    got = {r.doc_id: r.n_tokens for r in token_counts(docs, WORD_BPE, chunk, overlap).collect()}
+    counts = token_counts(docs.union(docs), WORD_BPE, chunk, overlap).collect()      # equal rows count once
+    got = {r.doc_id: r.n_tokens for r in counts}
+    assert len(counts) == len(got)
     assert got == {i: len(x) for i, x in expected(WORD_BPE).items()}

@@ -59,8 +59,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored, a null
-    text counts as empty, and rows without a doc_id are left out.  A document
-    is its token ids and ``end_id``.  One longer than ``capacity`` is cut into
+    text counts as empty, and rows without a doc_id are left out.  A row that
+    stands there twice is packed twice.  A document is its token ids and ``end_id``.  One longer than ``capacity`` is cut into
     full pieces after a first piece that takes the remainder.  Returns one row
     per piece: doc_id, piece, start (in the document), length, ids
     (little-endian unsigned 32-bit integers), sequence_id and offset.

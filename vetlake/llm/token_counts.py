@@ -61,9 +61,9 @@ def _boundaries(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
 def token_counts(docs: DataFrame, tokenizer: str, chunk: int = 1 << 16, overlap: int = 256) -> DataFrame:
     """Count the tokens of every text, without added special tokens.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; further columns are
-    ignored, a null text counts as empty, and rows without a doc_id are left
-    out.  ``tokenizer`` is a tokenizer file whose tokens do not cross white
+    ``docs`` needs ``doc_id`` and ``text``; further columns are ignored, a null
+    text counts as empty, equal rows count once, and rows without a doc_id are
+    left out.  ``tokenizer`` is a tokenizer file whose tokens do not cross white
     space.  ``chunk`` and ``overlap`` are in characters; the overlap must stay
     below half a chunk.  Returns doc_id, n_bytes and n_tokens.
     """
@@ -84,7 +84,7 @@ def token_counts(docs: DataFrame, tokenizer: str, chunk: int = 1 << 16, overlap:
     done = sized.where(F.length("text") <= chunk).mapInArrow(short, "doc_id long, n_bytes long, n_tokens long")
     todo = sized.where(F.length("text") > chunk)
     while True:
-        chunks = materialize(_encode_chunks(todo, tokenizer, chunk, overlap), "chunks")
+        chunks = materialize(_encode_chunks(todo, tokenizer, chunk, overlap).dropDuplicates(["doc_id", "number"]), "chunks")
         following = chunks.select("doc_id", (F.col("number") - 1).alias("number"), "head")
         shared = F.array_min(F.array_intersect(F.map_keys("tail"), F.map_keys("head")))
         spliced = chunks.drop("head").join(following, ["doc_id", "number"], "left").withColumn("at", shared)
@@ -95,7 +95,7 @@ def token_counts(docs: DataFrame, tokenizer: str, chunk: int = 1 << 16, overlap:
         done = done.union(totals.where("not failed").drop("failed"))
         failed = totals.where("failed").select("doc_id")
         if failed.isEmpty():
-            return done
+            return done.dropDuplicates(["doc_id"])
         todo = todo.join(failed, "doc_id", "left_semi")
         chunk, overlap = 4 * chunk, min(16 * overlap, 2 * chunk - 1)
 

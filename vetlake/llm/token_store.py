@@ -92,8 +92,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     """Encode all texts and write them as a token store in ascending doc_id order.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty, rows
-    without a doc_id are left out, and further columns are ignored.  Each
-    document ends with ``end_id``.
+    without a doc_id are left out, and further columns are ignored.  A row that
+    stands there twice is stored twice.  Each document ends with ``end_id``.
     """
     def blocks(batches):
         part, start, ids, bounds, codes = TaskContext.get().partitionId(), 0, [], [0], []

@@ -222,7 +222,8 @@ def tag(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Score every text.  ``docs`` needs ``doc_id`` and ``text``; further
     columns are ignored.  Returns doc_id, score (0 to 1) and spans, the byte
     ranges [start, end) of toxic words, successive ones joined.  A null or
-    empty text has no spans and the lowest score."""
+    empty text has no spans and the lowest score; every row is scored, also one
+    that stands there twice."""
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def scored(batches) -> Iterator[pa.RecordBatch]:

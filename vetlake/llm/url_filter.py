@@ -80,7 +80,8 @@ def filter_urls(pages: DataFrame, rules=POLICY, damping: float = 0.85, tolerance
     ignored.  ``rules`` is a short policy of (verdict, "domain/path start"); a
     rule fits the domain and its subdomains, and the longest one that fits
     wins.  A page that no rule fits is blocked if its host has more distrust
-    than trust, and allowed otherwise, as are pages without a host.  Returns
+    than trust, and allowed otherwise, as are pages without a host.  A row that
+    stands there twice is judged twice, alike.  Returns
     page_id, host, path, rule, verdict, trust and distrust.
     """
     html = F.col("html") if "html" in pages.columns else F.lit(None).cast("string")
