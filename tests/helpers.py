@@ -77,3 +77,21 @@ def _close(a, b, tol) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     return a == b
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def most_rows(df) -> int:
+    """Run ``df``; the most rows that any step of its plan put out."""
+    df.collect()
+
+    def walk(node) -> int:
+        rows = node.metrics().get("numOutputRows")
+        own = rows.get().value() if rows.isDefined() else 0
+        name = node.getClass().getSimpleName()
+        inner = [node.executedPlan()] if name == "AdaptiveSparkPlanExec" else [node.plan()] if name.endswith("QueryStageExec") else []
+        children = node.children()
+        return max([own, *map(walk, inner), *(walk(children.apply(i)) for i in range(children.size()))])
+    return walk(df._jdf.queryExecution().executedPlan())

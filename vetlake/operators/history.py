@@ -4,9 +4,9 @@ force, treatment courses, retry-copy removal and triage follow-ups.
 Interval lookups never pair every event with every prescription of a pet:
 prescriptions are expanded into the calendar months they span and joined on
 (pet_id, month), so only prescriptions overlapping an event's month meet it.
-Follow-ups expand each session into its 31 candidate days and equi-join on
-(pet_id, event_date).  Both keep the work proportional to real overlaps even
-for a pet that owns a large share of the rows.
+Follow-ups look up each distinct (pet_id, day) once, among one summary per pet
+and day.  Both keep the work proportional to real overlaps even for a pet that
+owns a large share of the rows.
 """
 
 from __future__ import annotations
@@ -70,6 +70,18 @@ def _month_index(d) -> F.Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
+def nearest_entry(days: DataFrame, entries: DataFrame, following: bool = False) -> DataFrame:
+    """For each distinct (pet_id, day) of ``days``, the ``value`` of the pet's
+    last entry up to that day, or of the first one from it on if ``following``.
+    ``entries`` (pet_id, day, value) has one row per pet and day."""
+    asked = days.select("pet_id", "day").distinct()
+    marks = entries.select("pet_id", "day", "value", F.lit(False).alias("asked")).union(
+        asked.select("pet_id", "day", F.lit(None), F.lit(True)))
+    order = F.col("day").desc() if following else F.col("day").asc()
+    so_far = Window.partitionBy("pet_id").orderBy(order, "asked").rowsBetween(Window.unboundedPreceding, 0)
+    return marks.withColumn("value", F.last("value", ignorenulls=True).over(so_far)).where("asked").drop("asked")
+
+
 def prescription_months(medications: DataFrame, horizon) -> DataFrame:
     """(pet_id, month, medication_id, name, start_date, end_date) for every
     calendar month a prescription spans; open ends stop at ``horizon``."""
@@ -167,17 +179,16 @@ def dedupe_health_events(events: DataFrame) -> DataFrame:
 def triage_outcomes(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Each session's first health event of the pet within 30 days."""
     s = sessions.select("session_id", "pet_id", utc_date("created_at").alias("day"))
-    days = s.select("session_id", "pet_id", "day",
-                    F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 30))).alias(
-                        "event_date"))
-    e = events.select("pet_id", "event_date", "event_id", "event_type")
-    hits = days.join(e, ["pet_id", "event_date"], "inner")
-    nxt = hits.groupBy("session_id").agg(
-        F.min(F.struct("event_date", "event_id", "event_type", "day")).alias("n"))
-    out = s.select("session_id").join(nxt, "session_id", "left")
+    first = events.groupBy("pet_id", F.col("event_date").alias("day")).agg(
+        F.min(F.struct("event_id", "event_type")).alias("e"))
+    entries = first.select("pet_id", "day", F.struct("day", "e.event_id", "e.event_type").alias("value"))
+    # Merged, since the sizes of compressed files would suggest a broadcast.
+    out = s.join(nearest_entry(s, entries, following=True).hint("merge"), ["pet_id", "day"], "left")
+    wait = F.datediff(F.col("value.day"), F.col("day"))
+    out = out.select("session_id", F.when(wait <= 30, F.col("value")).alias("n"), wait.alias("wait"))
     return out.select("session_id", F.col("n.event_id").alias("next_event_id"),
                       F.col("n.event_type").alias("next_event_type"),
-                      F.datediff(F.col("n.event_date"), F.col("n.day")).alias("days_to_event"))
+                      F.when(F.col("wait") <= 30, F.col("wait")).alias("days_to_event"))
 
 
 def run_full_timeline(spark: SparkSession, root: str, pet_id: str | None = None) -> DataFrame:
