@@ -38,3 +38,11 @@ def test_outcomes_are_found_by_day(spark, root):
     got = {r.session_id: r[1:] for r in out.collect()}
     assert got["s40"] == ("e000", "visit", 0) and got["s10"] == ("e000", "visit", 30) and got["s9"] == (None, None, None)
     assert got["s89"] == ("e049", "visit", 0) and got["s90"] == (None, None, None) and len(got) == 200
+
+
+def test_prescriptions_are_counted_by_day(spark, root):
+    out = history.run_medications_at_event(spark, root)
+    assert most_rows(out) <= 800              # 200 events with up to 200 prescriptions each
+    got = {r.event_id: r for r in out.collect()}
+    assert [got[e].active_count for e in ("e000", "e001", "e009", "e010")] == [67, 134, 200, 100] and len(got) == 200
+    assert got["e001"].medication_names == ["drug0", "drug1"] and got["e049"].medication_names == ["drug0", "drug1", "drug2"]

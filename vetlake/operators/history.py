@@ -1,12 +1,10 @@
 """Per-pet history: unified timeline, document lineage, prescriptions in
 force, treatment courses, retry-copy removal and triage follow-ups.
 
-Interval lookups never pair every event with every prescription of a pet:
-prescriptions are expanded into the calendar months they span and joined on
-(pet_id, month), so only prescriptions overlapping an event's month meet it.
-Follow-ups look up each distinct (pet_id, day) once, among one summary per pet
-and day.  Both keep the work proportional to real overlaps even for a pet that
-owns a large share of the rows.
+Lookups by date work on days, not on rows: each distinct (pet_id, day) is
+looked up once, in one summary per pet and day, and the rows then join their
+day.  So a pet that owns a large share of the rows brings no more work than it
+has days.
 """
 
 from __future__ import annotations
@@ -82,38 +80,41 @@ def nearest_entry(days: DataFrame, entries: DataFrame, following: bool = False)
     return marks.withColumn("value", F.last("value", ignorenulls=True).over(so_far)).where("asked").drop("asked")
 
 
-def prescription_months(medications: DataFrame, horizon) -> DataFrame:
-    """(pet_id, month, medication_id, name, start_date, end_date) for every
-    calendar month a prescription spans; open ends stop at ``horizon``."""
+def prescriptions_on(days: DataFrame, medications: DataFrame) -> DataFrame:
+    """For each distinct (pet_id, day) of ``days``, the prescriptions of that
+    pet covering the day: ``active_count`` and the sorted distinct normalised
+    ``medication_names``."""
+    asked = days.select("pet_id", "day").where("day is not null").distinct()
+    first, last = asked.agg(F.min("day"), F.max("day")).first()
     m = medications.where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
-    last = F.coalesce(F.col("end_date"), F.greatest(F.col("start_date"), horizon))
-    months = F.sequence(_month_index(F.col("start_date")), _month_index(last))
-    return m.select("pet_id", "medication_id", "name", "start_date", "end_date",
-                    F.explode(months).alias("month"))
-
-
-def prescriptions_on(points: DataFrame, medications: DataFrame, id_col: str,
-                     date_col: str) -> DataFrame:
-    """For each (``id_col``, pet_id, ``date_col``) point, the prescriptions
-    of that pet covering the date: ``active_count`` and the sorted distinct
-    normalised ``medication_names``."""
-    horizon = points.agg(F.max(date_col)).first()[0]
-    horizon = F.lit(horizon).cast("date") if horizon is not None else F.col("start_date")
-    spans = prescription_months(medications, horizon)
-    pt = points.select(id_col, "pet_id", date_col, _month_index(F.col(date_col)).alias("month"))
-    covers = ((spans["start_date"] <= pt[date_col])
-              & (spans["end_date"].isNull() | (spans["end_date"] >= pt[date_col])))
-    joined = pt.join(spans, (pt["pet_id"] == spans["pet_id"]) & (pt["month"] == spans["month"])
-                     & covers, "left")
-    return joined.groupBy(pt[id_col], pt["pet_id"], pt[date_col]).agg(
-        F.count(spans["medication_id"]).alias("active_count"),
-        F.sort_array(F.collect_set(norm_lower(spans["name"]))).alias("medication_names"))
+    # The count on a day is the sum of all starts and ends up to it.
+    one = F.when(F.col("medication_id").isNotNull(), 1).otherwise(0)
+    changes = m.select("pet_id", F.col("start_date").alias("day"), one.alias("change"), F.lit(False).alias("asked")).union(
+        m.where("end_date is not null").select("pet_id", F.date_add("end_date", 1), -one, F.lit(False))).union(
+        asked.select("pet_id", "day", F.lit(0), F.lit(True)))
+    changes = changes.groupBy("pet_id", "day").agg(F.sum("change").alias("change"), F.bool_or("asked").alias("asked"))
+    so_far = Window.partitionBy("pet_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counted = changes.withColumn("active_count", F.sum("change").over(so_far)).where("asked").select(
+        "pet_id", "day", "active_count", _month_index(F.col("day")).alias("month"))
+    # A name covers the days of its courses, each met in the months that it spans.
+    start = F.greatest(F.col("course_start"), F.lit(first).cast("date"))
+    end = F.least(F.col("course_end"), F.lit(last).cast("date"))
+    spans = medication_courses(medications).where(start <= end).select(
+        F.col("pet_id").alias("owner"), "drug", start.alias("from"), end.alias("to"),
+        F.explode(F.sequence(_month_index(start), _month_index(end))).alias("in_month"))
+    met = (F.col("pet_id") == F.col("owner")) & (F.col("month") == F.col("in_month")) & F.col("day").between(F.col("from"), F.col("to"))
+    return counted.join(spans.hint("merge"), met, "left").groupBy("pet_id", "day").agg(
+        F.max("active_count").alias("active_count"), F.sort_array(F.collect_set("drug")).alias("medication_names"))
 
 
 def medications_at_event(events: DataFrame, medications: DataFrame) -> DataFrame:
     """For each event, the prescriptions covering its date: count and sorted
     distinct normalised names."""
-    return prescriptions_on(events, medications, "event_id", "event_date")
+    e = events.select("event_id", "pet_id", "event_date")
+    found = prescriptions_on(e.withColumnRenamed("event_date", "day"), medications).withColumnRenamed("day", "event_date")
+    return e.join(found.hint("merge"), ["pet_id", "event_date"], "left").select(
+        "event_id", "pet_id", "event_date", F.coalesce("active_count", F.lit(0)).alias("active_count"),
+        F.coalesce("medication_names", F.array().cast("array<string>")).alias("medication_names"))
 
 
 def medication_courses(medications: DataFrame) -> DataFrame:
@@ -136,14 +137,14 @@ def medication_courses(medications: DataFrame) -> DataFrame:
     # Furthest end among earlier months, then among earlier rows of the month.
     month_max = m.groupBy(*key, "m").agg(F.max("end_k").alias("mx")).withColumn(
         "prior", F.max("mx").over(by_month.rowsBetween(before, -1)))
-    m = m.join(month_max.select(*key, "m", "prior"), [*key, "m"])
+    m = m.join(month_max.select(*key, "m", "prior").hint("merge"), [*key, "m"])
     reach = F.greatest(F.col("prior"), F.max("end_k").over(in_month.rowsBetween(before, -1)))
     starts = F.when(reach.isNull() | (F.col("start_date") > F.date_add(reach, 1)), 1).otherwise(0)
     m = m.withColumn("new_course", starts)
     # Course number: starts in earlier months plus starts so far in this month.
     month_starts = m.groupBy(*key, "m").agg(F.sum("new_course").alias("s")).withColumn(
         "offset", F.coalesce(F.sum("s").over(by_month.rowsBetween(before, -1)), F.lit(0)))
-    m = m.join(month_starts.select(*key, "m", "offset"), [*key, "m"]).withColumn(
+    m = m.join(month_starts.select(*key, "m", "offset").hint("merge"), [*key, "m"]).withColumn(
         "course", F.col("offset") + F.sum("new_course").over(in_month.rowsBetween(before, 0)))
     out = m.groupBy("pet_id", "drug", "course").agg(
         F.min("start_date").alias("course_start"),

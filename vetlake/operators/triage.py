@@ -183,11 +183,9 @@ def triage_context(sessions: DataFrame, pets: DataFrame, medications: DataFrame,
     s = sessions.select("session_id", "pet_id", "user_query", utc_date("created_at").alias("day"))
     pet = pets.select("pet_id", F.col("name").alias("pet_name"),
                       norm_lower("species").alias("species"), "allergies")
-    meds = prescriptions_on(s.select("session_id", "pet_id", "day"), medications,
-                            "session_id", "day").select(
-        "session_id", F.col("medication_names").alias("medications"))
+    meds = prescriptions_on(s, medications).select("pet_id", "day", F.col("medication_names").alias("medications"))
     out = (s.join(pet, "pet_id", "left")
-           .join(meds, "session_id", "left")
+           .join(meds, ["pet_id", "day"], "left")
            .join(recent_events(sessions, events), "session_id", "left")
            .join(sources, "session_id", "left"))
     out = out.select("session_id", "pet_name", "species", "allergies",
