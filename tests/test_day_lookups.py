@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from helpers import most_rows, plan_of
-from vetlake.operators import history
+from vetlake.operators import history, triage
 from vetlake.schemas import INTAKE_DDL, RECORD_TABLES
 
 DAY = dt.date(2025, 3, 10)
@@ -40,6 +40,14 @@ def test_outcomes_are_found_by_day(spark, root):
     assert got["s89"] == ("e049", "visit", 0) and got["s90"] == (None, None, None) and len(got) == 200
 
 
+def test_context_is_found_by_day(spark, root):
+    out = triage.run_triage_context(spark, root)
+    assert "Broadcast" not in plan_of(out) and most_rows(out) <= 800
+    got = {r.session_id: r for r in out.collect()}
+    assert got["s41"].recent_events == ["2025-03-11 t1", "2025-03-11 t51", "2025-03-11 t101"] and got["s41"].medications == ["drug0", "drug1"]
+    assert got["s39"].recent_events == [] == got["s39"].medications and got["s39"].kb_sources == ["a"] and len(got) == 200
+
+
 def test_prescriptions_are_counted_by_day(spark, root):
     out = history.run_medications_at_event(spark, root)
     assert most_rows(out) <= 800              # 200 events with up to 200 prescriptions each

@@ -2,11 +2,9 @@
 auditing retrieval, statistics, agreement with reviewers, and a learned
 urgency classifier.
 
-Per-session lookups never pair a session with every record of its pet:
-prescriptions go through calendar-month buckets, and the latest events
-before a session are found by numbering each pet's events in date order
-(a two-level running count: within a pet's month, plus the totals of its
-earlier months) and joining the three numbers below the session's position.
+Per-session lookups never pair a session with every record of its pet: the
+prescriptions and the latest events of a pet are looked up once for each day
+that has sessions, and each session joins its day.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from vetlake.functions.dates import utc_date
 from vetlake.functions.json import strip_code_fence, trim_space
 from vetlake.functions.text import norm_lower
 from vetlake.functions.vectors import cosine, is_usable
-from vetlake.operators.history import prescriptions_on
+from vetlake.operators.history import nearest_entry, prescriptions_on
 from vetlake.operators.vectors import current_vectors
 from vetlake.schemas import URGENCY_LEVELS
 from vetlake.session import scratch_dir
@@ -120,53 +118,28 @@ def retrieval_summary(sessions: DataFrame, index: DataFrame) -> DataFrame:
                       "retrieval_score_avg")
 
 
-def recent_events(sessions: DataFrame, events: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
-    """Per session, up to ``n`` of its pet's events on or before the session
-    day, newest first (ties by event_id), as 'yyyy-MM-dd title'.
-
-    Each pet's events are numbered in (date, event_id desc) order from
-    per-day totals; a session's position is the count of events up to its
-    day, and its events are the ``n`` numbers ending there (an equi-join)."""
-    ev = events.select("pet_id", "event_date", "event_id", "title")
-    per_day = ev.groupBy("pet_id", "event_date").agg(F.count("*").alias("n_day"))
-    s = sessions.select("session_id", "pet_id", utc_date("created_at").alias("day"))
-    marks = per_day.select("pet_id", F.col("event_date").alias("d"), "n_day",
-                           F.lit(None).cast("string").alias("session_id")).unionByName(
-        s.select("pet_id", F.col("day").alias("d"), F.lit(0).cast("long").alias("n_day"),
-                 "session_id"))
-    # Running event count per pet as a two-level prefix sum: within each
-    # (pet, month), plus the totals of the pet's earlier months, so no window
-    # partition holds more than one month of one pet.
-    marks = marks.withColumn("m", F.year("d") * 12 + F.month("d"))
-    w = Window.partitionBy("pet_id", "m").orderBy("d", F.col("session_id").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    months = marks.groupBy("pet_id", "m").agg(F.sum("n_day").alias("n_month"))
-    earlier = Window.partitionBy("pet_id").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
-    months = months.select("pet_id", "m", F.coalesce(F.sum("n_month").over(earlier), F.lit(0))
-                           .alias("offset"))
-    marks = marks.withColumn("local", F.sum("n_day").over(w)).join(months, ["pet_id", "m"]) \
-        .withColumn("upto", F.col("local") + F.col("offset"))
-    day_start = marks.where(F.col("session_id").isNull()).select(
-        "pet_id", F.col("d").alias("event_date"), (F.col("upto") - F.col("n_day")).alias("before"))
-    within = Window.partitionBy("pet_id", "event_date").orderBy(F.col("event_id").desc())
-    numbered = ev.join(day_start, ["pet_id", "event_date"]).withColumn(
-        "seq", F.col("before") + F.row_number().over(within))
-    pos = marks.where(F.col("session_id").isNotNull()).select("session_id", "pet_id", "upto")
-    last_n = F.when(F.col("upto") >= 1, F.sequence(
-        F.col("upto"), F.greatest(F.col("upto") - (n - 1), F.lit(1)).cast("long")))
-    wanted = pos.select("session_id", "pet_id", F.explode(last_n).alias("seq"))
-    got = wanted.join(numbered, ["pet_id", "seq"]).groupBy("session_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("seq"), F.concat(
-            F.date_format("event_date", "yyyy-MM-dd"), F.lit(" "), F.col("title")).alias("t"))),
-            asc=False).alias("evs"))
-    return got.select("session_id", F.transform("evs", lambda e: e["t"]).alias("recent_events"))
+def recent_events(days: DataFrame, events: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
+    """For each distinct (pet_id, day) of ``days``, up to ``n`` of the pet's
+    events up to that day, newest first (ties by event_id), as 'yyyy-MM-dd title'.
+
+    A day with events keeps its first ``n``, and with those of the ``n`` - 1
+    event days before it, these hold the latest events of the pet."""
+    of_day = Window.partitionBy("pet_id", "event_date").orderBy("event_id")
+    text = F.concat(F.date_format("event_date", "yyyy-MM-dd"), F.lit(" "), F.col("title"))
+    first = events.select("pet_id", "event_date", "event_id", text.alias("t"), F.row_number().over(of_day).alias("i")).where(F.col("i") <= n)
+    first = first.groupBy("pet_id", F.col("event_date").alias("day")).agg(F.sort_array(F.collect_list(F.struct("i", "t"))).alias("own"))
+    back = Window.partitionBy("pet_id").orderBy("day").rowsBetween(1 - n, 0)
+    latest = F.slice(F.flatten(F.reverse(F.collect_list("own").over(back))), 1, n)
+    found = nearest_entry(days, first.select("pet_id", "day", latest.alias("value")))
+    return found.select("pet_id", "day", F.transform("value", lambda e: e["t"]).alias("recent_events"))
 
 
 def kb_sources(sessions: DataFrame, current: DataFrame) -> DataFrame:
     kb = current.where(F.col("source_type") == "kb").select(
         F.col("embedding_id").alias("doc_id"), "source_id")
     hits = sessions.select("session_id", F.posexplode("retrieved_doc_ids").alias("pos", "doc_id"))
-    found = hits.join(kb, "doc_id").groupBy("session_id").agg(
+    # Merged, since the estimated size leaves out how many ids a session has.
+    found = hits.hint("merge").join(kb, "doc_id").groupBy("session_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "source_id"))).alias("s"))
     return found.select("session_id", F.transform("s", lambda e: e["source_id"]).alias("kb_sources"))
 
@@ -184,10 +157,11 @@ def triage_context(sessions: DataFrame, pets: DataFrame, medications: DataFrame,
     pet = pets.select("pet_id", F.col("name").alias("pet_name"),
                       norm_lower("species").alias("species"), "allergies")
     meds = prescriptions_on(s, medications).select("pet_id", "day", F.col("medication_names").alias("medications"))
-    out = (s.join(pet, "pet_id", "left")
-           .join(meds, ["pet_id", "day"], "left")
-           .join(recent_events(sessions, events), "session_id", "left")
-           .join(sources, "session_id", "left"))
+    # All of these grow with the sessions, so none is broadcast.
+    out = (s.join(pet.hint("merge"), "pet_id", "left")
+           .join(meds.hint("merge"), ["pet_id", "day"], "left")
+           .join(recent_events(s, events).hint("merge"), ["pet_id", "day"], "left")
+           .join(sources.hint("merge"), "session_id", "left"))
     out = out.select("session_id", "pet_name", "species", "allergies",
                      F.coalesce("medications", empty).alias("medications"),
                      F.coalesce("recent_events", empty).alias("recent_events"),
