@@ -6,7 +6,9 @@ import pytest
 
 from helpers import most_rows, plan_of
 from vetlake.operators import history, triage
+from vetlake.plans import triage_batch
 from vetlake.schemas import INTAKE_DDL, RECORD_TABLES
+from vetlake.sources.tables import read_table
 
 DAY = dt.date(2025, 3, 10)
 NOON = dt.datetime(2025, 3, 10, 12, tzinfo=dt.timezone.utc)
@@ -54,3 +56,17 @@ def test_prescriptions_are_counted_by_day(spark, root):
     got = {r.event_id: r for r in out.collect()}
     assert [got[e].active_count for e in ("e000", "e001", "e009", "e010")] == [67, 134, 200, 100] and len(got) == 200
     assert got["e001"].medication_names == ["drug0", "drug1"] and got["e049"].medication_names == ["drug0", "drug1", "drug2"]
+
+
+def test_a_batch_broadcasts_no_passages(spark, root, tmp_path, monkeypatch):
+    plans, write = {}, triage_batch.sinks.materialize
+
+    def noted(df, label):
+        plans[label] = plan_of(df)
+        return write(df, label)
+
+    monkeypatch.setattr(triage_batch.sinks, "materialize", noted)
+    tables = [read_table(spark, root, n) for n in ("triage_sessions", "kb_articles", "pets", "health_events", "medications")]
+    out = triage_batch.triage_batch(spark, *tables, str(tmp_path), model=lambda prompts: prompts.str[-13:])
+    assert {r.gemini_response for r in out.collect()} == {"a limping dog"} and out.count() == 200
+    assert {"triage-prompts", "triage-answers"} <= {k for k, v in plans.items() if "Broadcast" not in v}

@@ -79,18 +79,20 @@ def triage_batch(spark: SparkSession, sessions: DataFrame, articles: DataFrame,
         F.avg("score").alias("retrieval_score_avg"))
     retrieved = retrieved.select("session_id", F.transform("r", lambda x: x["doc_id"])
                                  .alias("retrieved_doc_ids"), "retrieval_score_avg")
-    found = hits.join(retrieval.chunk_articles(articles), ["article_id", "chunk_no"]).groupBy("session_id").agg(
+    # Merged, as are the joins below: the tables grow with the batch, and the sizes
+    # of compressed files would suggest broadcasts of all passages and prompts.
+    found = hits.join(retrieval.chunk_articles(articles).hint("merge"), ["article_id", "chunk_no"]).groupBy("session_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "article_id", "text"))).alias("found"))
     found = found.select("session_id", F.col("found.article_id").alias("kb_sources"), F.col("found.text").alias("passages"))
     context = triage.triage_context(sessions, pets, medications, events, None, found.select("session_id", "kb_sources"))
     prompt = F.concat_ws("\n", "augmented_prompt", F.array_join("passages", "\n"))
-    prompts = sinks.materialize(context.join(found.select("session_id", "passages"), "session_id", "left").select(
+    prompts = sinks.materialize(context.join(found.select("session_id", "passages").hint("merge"), "session_id", "left").select(
         "session_id", prompt.alias("augmented_prompt")), "triage-prompts")
     answers = model_answers(prompts, model, sessions, classifier)
     parsed = triage.parse_answer(F.col("gemini_response"))
     out = (sessions.select("session_id", "pet_id", "created_at", "user_query")
-           .join(retrieved, "session_id", "left").join(prompts, "session_id", "left")
-           .join(answers, "session_id", "left")
+           .join(retrieved.hint("merge"), "session_id", "left").join(prompts.hint("merge"), "session_id", "left")
+           .join(answers.hint("merge"), "session_id", "left")
            .withColumn("p", parsed))
     out = out.select("session_id", "pet_id", "created_at", "user_query",
                      F.coalesce("retrieved_doc_ids", F.array().cast("array<string>"))
