@@ -11,20 +11,25 @@ from vetlake.llm import language_model
 def exact_model(texts):
     """Smoothed log10 probability of a text by exact counts, rounded as the filter stores them."""
     tokens = [[*(t or "").lower().split(), None] for t in texts]
-    words, pairs = Counter(w for t in tokens for w in t), Counter(p for t in tokens for p in zip(t, t[1:]))
+    words = Counter(w for t in tokens for w in t)
+    grams = Counter(tuple(t[i:i + n]) for t in tokens for n in range(1, 6) for i in range(len(t) - n + 1))
     total = sum(words.values()) + 0.1 * (len(words) + 1)
     levels = language_model.LEVELS
     low = lambda n: int(levels[levels <= n][-1]) if n >= 2 else 0
     high = lambda n: int(levels[levels > n][0]) - 1 if n >= 2 else 0
 
     def probability(word, before):
-        p, context = (low(words[word]) + 0.1) / total, high(words[before]) if before else 0
-        return (min(low(pairs[before, word]), context) + 20 * p) / (context + 20) if context else p
+        """``before``: up to four words that precede the word."""
+        p = (low(words[word]) + 0.1) / total
+        for n in range(1, len(before) + 1):
+            context = high(grams[before[-n:]])
+            p = (min(low(grams[*before[-n:], word]), context) + 20 * p) / (context + 20) if context else p
+        return p
 
     def score(text):
-        own = [*(text or "").lower().split(), None]
-        return sum(np.log10(probability(w, b)) for w, b in zip(own, ["", *own]))
-    return words, probability, score
+        own = (*(text or "").lower().split(), None)
+        return sum(np.log10(probability(w, own[max(0, i - 4):i])) for i, w in enumerate(own))
+    return words, grams, probability, score
 
 
 def test_scores_equal_exact_counts(spark, monkeypatch):
@@ -32,10 +37,11 @@ def test_scores_equal_exact_counts(spark, monkeypatch):
     rng = np.random.default_rng(8)
     texts = [" ".join(f"W{int(a)}" for a in rng.exponential(6, 50)) for _ in range(60)] + ["", None, " \n"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    words, probability, score = exact_model(texts)
+    words, grams, probability, score = exact_model(texts)
     got = language_model.score(docs.union(docs), language_model.train(docs)).collect()
     assert {r.doc_id: r.score for r in got} == {i: pytest.approx(score(t)) for i, t in enumerate(texts)} and len(got) == len(texts)
-    assert all(sum(probability(w, before) for w in words) <= 1 + 1e-9 for before in words if before)
+    assert all(sum(probability(w, before) for w in words) <= 1 + 1e-9 for before in grams if len(before) < 5 and None not in before and (len(before) < 3 or grams[before] > 1))
+    assert any(times > 1 for gram, times in grams.items() if len(gram) == 5)
 
 
 def test_empty_tables(spark):

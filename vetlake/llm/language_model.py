@@ -1,6 +1,6 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The model holds counts of words and word pairs (or longer n-grams).  A count
+The model holds counts of words and of word sequences up to five long.  A count
 is quantised on a log scale, and an n-gram enters the filter once for every
 level up to its own.  Its count is read back by probing level after level
 until one is absent.  All bits of one level lie in one 64-bit word, so a probe
@@ -10,7 +10,9 @@ one, so the probabilities after a context never add up to more than 1, but for
 the rare false hits of the filter.
 
 An n-gram is stored if it occurs at least twice, whatever the size of the
-corpus.  The filter grows with the corpus, so it is a table of small filters,
+corpus.  It can do so only if both n-grams one word shorter within it do, so the
+lengths are counted one after another, and most sequences that occur once are
+never shuffled.  The filter grows with the corpus, so it is a table of small filters,
 broadcast in blocks of bounded size.  With several blocks, each notes the levels
 of the n-grams that it holds, and the notes on a text are then put together.
 
@@ -24,14 +26,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetlake.llm.spark_tools import whole_groups
+from vetlake.llm.spark_tools import bitmap_of, in_bitmap, whole_groups
 from vetlake.llm.words import Texts, grams, mix, slices, texts_of, words_of
+from vetlake.session import setting
 from vetlake.sources.sinks import materialize
 from vetlake.sources.tables import read_table
 
+ORDER = 5                          # words of the longest n-grams
 LEAST = 2                          # occurrences from which an n-gram is stored
 LEVELS = np.unique(np.floor(1.4 ** np.arange(70)).astype(np.int64))   # 1, 2, 3, 5, 7, 10, ...: the counts that are told apart
 COUNTS = np.append([0, 0], LEVELS[1:])                    # least count by number of levels passed; a single one is a false hit
@@ -39,9 +44,11 @@ MOST = np.append([0, 0], np.append(LEVELS[2:] - 1, 1 << 62))  # greatest count
 PROBES, BITS_PER_ENTRY = 6, 11     # an absent n-gram passes a level with a probability of about 1 %
 CONTEXT_WEIGHT = 20.0              # how many occurrences of a context the shorter n-gram is worth
 RANGE_ENTRIES = 1 << 20            # filter entries built by one task
-FILTERS_AT_ONCE = 256              # filters broadcast at once, about half a MB each
+FILTERS_AT_ONCE = 384              # filters broadcast at once, about half a MB each
 VOCABULARY_ROWS = 4_000_000        # exact word counts broadcast at once, 16 bytes each
 FLUSH_BYTES = 16 << 20             # text bytes counted before n-grams leave a task
+SUMMED_ROWS = 1 << 21              # n-gram counts summed by one task, at most
+RECURRING_BITS = 1 << 28           # most bits of the bitmap of n-grams that recur, 32 MB
 END = mix(np.array([1], np.uint64))[0]
 # Places of an entry's bits in its word, of which the hash chooses one set.
 BIT_SETS = np.random.default_rng(0).permuted(np.tile(np.arange(64), (1 << 12, 1)), axis=1)[:, :PROBES]
@@ -111,43 +118,71 @@ class LanguageModel:
     def block(self, first: int) -> LogFrequencyFilter:
         """Up to ``FILTERS_AT_ONCE`` filters from number ``first`` on."""
         end = min(first + FILTERS_AT_ONCE, self.n_filters)
-        parts = {r.part: r.bits for r in self.filters.where(F.col("part").between(first, end - 1)).toLocalIterator()}
-        pieces = [np.frombuffer(parts.get(i, bytes(8)), np.uint64) for i in range(first, end)]
-        size = np.array([len(x) for x in pieces], np.int64)
-        return LogFrequencyFilter(np.concatenate(pieces), np.cumsum(size) - size, size, first, self.n_filters)
-
-
-def train(docs: DataFrame, order: int = 2) -> LanguageModel:
+        own = self.filters.where(F.col("part").between(first, end - 1))
+        size = np.ones(end - first, np.int64)
+        for part, words in own.select("part", (F.length("bits") / 8).cast("long")).collect():
+            size[part - first] = words
+        start = np.cumsum(size) - size
+        words = np.zeros(size.sum(), np.uint64)
+        for r in own.toLocalIterator():
+            at = start[r.part - first]
+            words[at:at + size[r.part - first]] = np.frombuffer(r.bits, np.uint64)
+        return LogFrequencyFilter(words, start, size, first, self.n_filters)
+
+
+def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count the n-grams of all ``docs`` (text) and build the filter."""
-    def counted(batches, sizes):
-        held, total = [], 0
-
-        def flushed():
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-        for batch in slices(batches, "text"):
-            texts = texts_of(batch.column("text"))
-            tokens, first = _tokens(texts)
-            held += [x[x != 0] for x in (_ngrams(tokens, first, n) for n in sizes)]
-            total += len(texts.data)
-            if total >= FLUSH_BYTES:
+    def counts_of(n: int, recurring: Broadcast | None = None) -> DataFrame:
+        """Counts of all n-grams, or of those whose shorter n-grams are both in the bitmap ``recurring``."""
+        def counted(batches):
+            held, total = [], 0
+
+            def flushed():
+                hashes, times = np.unique(np.concatenate(held), return_counts=True)
+                return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(times)], names=["word", "n"])
+
+            for batch in slices(batches, "text"):
+                texts = texts_of(batch.column("text"))
+                tokens, first = _tokens(texts)
+                found = _ngrams(tokens, first, n)
+                keep = found != 0
+                if recurring:
+                    known = in_bitmap(recurring.value, _ngrams(tokens, first, n - 1))
+                    keep[1:] &= known[1:] & known[:-1]
+                held.append(found[keep])
+                total += len(texts.data)
+                if total >= FLUSH_BYTES:
+                    yield flushed()
+                    held, total = [], 0
+            if held:
                 yield flushed()
-                held, total = [], 0
-        if held:
-            yield flushed()
 
-    def counts_of(*sizes):
         # The tasks have counted their own n-grams, so these are shuffled as they are.
-        rows = docs.select("text").mapInArrow(lambda x: counted(x, sizes), "word long, n long")
-        return rows.repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
+        return docs.select("text").mapInArrow(counted, "word long, n long")
 
-    vocabulary = materialize(counts_of(1), "vocabulary")
+    def recurring_of(batches):
+        """Sum the counts of a task's n-grams and keep those that recur."""
+        held = [(b["word"].to_numpy(), b["n"].to_numpy()) for b in batches if b.num_rows]
+        if held:
+            words, times = map(np.concatenate, zip(*held))
+            order_of = np.argsort(words)
+            words, times = words[order_of], times[order_of]
+            start = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            times = np.add.reduceat(times, start)
+            yield pa.record_batch([pa.array(words[start][times >= LEAST]), pa.array(times[times >= LEAST])], names=["word", "n"])
+
+    vocabulary = materialize(counts_of(1).repartition("word").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    stored = vocabulary.where(F.col("n") >= LEAST)
-    if order > 1:
-        stored = stored.union(counts_of(*range(2, order + 1)).where(F.col("n") >= LEAST))
-    stored = materialize(stored, "ngrams")
+    stored = longest = vocabulary.where(F.col("n") >= LEAST)
+    for n in range(2, order + 1):
+        bits = min(RECURRING_BITS, max(1 << 15, 1 << (32 * longest.count()).bit_length()))
+        recurring = docs.sparkSession.sparkContext.broadcast(bitmap_of(longest, "word", bits))
+        # The shuffle files of one length go before those of the next are written.
+        with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            counts = counts_of(n, recurring).repartition(1 + tokens // SUMMED_ROWS, "word")
+            longest = materialize(counts.mapInArrow(recurring_of, "word long, n long"), "ngrams")
+        recurring.destroy()
+        stored = stored.union(longest)
     n_filters = max(1, -(-stored.count() // (RANGE_ENTRIES // 8)))
 
     def build(batch: pa.Table) -> pa.Table:
@@ -172,10 +207,17 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
 def _levels(block: LogFrequencyFilter, order: int, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row for each length of n-grams: the levels of the one that ends at each token."""
     rows = []
+    whole = len(block.size) == block.n_filters
     for n in range(1, order + 1):
+        hashes = _ngrams(tokens, first, n)
+        there = hashes != 0
+        if rows and whole:
+            # An n-gram is stored only if both shorter ones within it are.
+            there[1:] &= (rows[-1][1:] > 1) & (rows[-1][:-1] > 1)
         # Frequent n-grams have many levels, so each is looked up once.
-        distinct, back = np.unique(_ngrams(tokens, first, n), return_inverse=True)
-        rows.append(block.levels(distinct)[back])
+        distinct, back = np.unique(hashes[there], return_inverse=True)
+        rows.append(np.zeros(len(tokens), np.uint8))
+        rows[-1][there] = block.levels(distinct)[back]
     return np.stack(rows)
 
 
@@ -242,11 +284,11 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     in_block = F.pmod(F.shiftright("word", 8), F.lit(blocks))
 
     def one_pass(block: int) -> DataFrame:
+        ngrams = context.broadcast(model.block(0)) if one_block and block == 0 else None
         known = model.vocabulary.where(in_block == block).toArrow()
         words = known["word"].to_numpy().view(np.uint64)
         order_of = np.argsort(words)
         table = context.broadcast((words[order_of], known["n"].to_numpy()[order_of]))
-        ngrams = context.broadcast(model.block(0)) if one_block and block == 0 else None
 
         def scored(batches):
             words, n = table.value
