@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vetlake.llm import language_model
@@ -49,3 +50,12 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert language_model.score(none, language_model.train(some)).count() == 0
     assert [r.n_known for r in language_model.score(some, language_model.train(none)).collect()] == [0]
+
+
+def test_counts_travel_in_blocks():
+    words, counts, part = np.arange(9000, dtype=np.uint64) << np.uint64(50), np.arange(9000), np.repeat([0, 3, 4], 3000)
+    packed = language_model._packed(words, counts, part)
+    assert packed["part"].to_pylist() == [0, 3, 4]
+    for got, sent in zip(language_model._unpacked(pa.Table.from_batches([packed])), (words, counts)):
+        assert (got == sent).all()
+    assert language_model._packed(words[:0], counts[:0], part[:0]).num_rows == 0

@@ -12,7 +12,8 @@ the rare false hits of the filter.
 An n-gram is stored if it occurs at least twice, whatever the size of the
 corpus.  It can do so only if both n-grams one word shorter within it do, so the
 lengths are counted one after another, and most sequences that occur once are
-never shuffled.  The filter grows with the corpus, so it is a table of small filters,
+never shuffled.  The others are shuffled in blocks of many, as a row for each
+costs several times the processor time and memory.  The filter grows with the corpus, so it is a table of small filters,
 broadcast in blocks of bounded size.  With several blocks, each notes the levels
 of the n-grams that it holds, and the notes on a text are then put together.
 
@@ -30,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetlake.llm.spark_tools import bitmap_of, in_bitmap, whole_groups
+from vetlake.llm.spark_tools import bitmap_of, in_bitmap, small_text_batches, whole_groups
 from vetlake.llm.words import Texts, grams, mix, slices, texts_of, words_of
 from vetlake.session import setting
 from vetlake.sources.sinks import materialize
@@ -46,8 +47,10 @@ CONTEXT_WEIGHT = 20.0              # how many occurrences of a context the short
 RANGE_ENTRIES = 1 << 20            # filter entries built by one task
 FILTERS_AT_ONCE = 384              # filters broadcast at once, about half a MB each
 VOCABULARY_ROWS = 4_000_000        # exact word counts broadcast at once, 16 bytes each
-FLUSH_BYTES = 16 << 20             # text bytes counted before n-grams leave a task
-SUMMED_ROWS = 1 << 21              # n-gram counts summed by one task, at most
+FLUSH_BYTES = 8 << 20              # text bytes counted before n-grams leave a task
+SUMMED_ROWS = 1 << 21              # n-gram counts summed by one task, about
+PARTS = 16                         # blocks by which they are dealt to a task
+DEALT_ROWS = 1 << 19               # stored n-grams that leave a task together for their filters
 RECURRING_BITS = 1 << 28           # most bits of the bitmap of n-grams that recur, 32 MB
 END = mix(np.array([1], np.uint64))[0]
 # Places of an entry's bits in its word, of which the hash chooses one set.
@@ -80,6 +83,23 @@ def _probe(hashes: np.ndarray, level: np.ndarray | int, words: np.ndarray) -> tu
     return place.astype(np.int64), (own & np.uint64(len(MASKS) - 1)).astype(np.int64)
 
 
+PACKED = "part int, words binary, counts binary"
+
+
+def _packed(words: np.ndarray, counts: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
+    """N-grams in order of their part: a row for each part, with all its n-grams and their counts."""
+    start = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = [*zip(start, np.append(start[1:], len(part)))]
+    columns = (pa.array([x[a:b].tobytes() for a, b in bounds], pa.binary()) for x in (words, counts.astype(np.int64)))
+    return pa.record_batch([pa.array(part[start], pa.int32()), *columns], names=["part", "words", "counts"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    words, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+                     for name, kind in (("words", np.uint64), ("counts", np.int64)))
+    return words, counts
+
+
 @dataclass
 class LogFrequencyFilter:
     """A block of Bloom filters side by side; a hash belongs to one by its remainder."""
@@ -139,6 +159,9 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
 
             def flushed():
                 hashes, times = np.unique(np.concatenate(held), return_counts=True)
+                if recurring:
+                    # Parts are ranges of hashes, which are in order.
+                    return _packed(hashes, times, ((hashes >> np.uint64(32)) * np.uint64(PARTS * tasks) >> np.uint64(32)).astype(np.int64))
                 return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(times)], names=["word", "n"])
 
             for batch in slices(batches, "text"):
@@ -158,36 +181,52 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
                 yield flushed()
 
         # The tasks have counted their own n-grams, so these are shuffled as they are.
-        return docs.select("text").mapInArrow(counted, "word long, n long")
+        return docs.select("text").mapInArrow(counted, PACKED if recurring else "word long, n long")
 
-    def recurring_of(batches):
-        """Sum the counts of a task's n-grams and keep those that recur."""
-        held = [(b["word"].to_numpy(), b["n"].to_numpy()) for b in batches if b.num_rows]
-        if held:
-            words, times = map(np.concatenate, zip(*held))
-            order_of = np.argsort(words)
-            words, times = words[order_of], times[order_of]
-            start = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            times = np.add.reduceat(times, start)
-            yield pa.record_batch([pa.array(words[start][times >= LEAST]), pa.array(times[times >= LEAST])], names=["word", "n"])
+    def recurring_of(part: pa.Table) -> pa.Table:
+        """Sum the counts of a part's n-grams and keep those that recur."""
+        words, times = _unpacked(part)
+        order_of = np.argsort(words)
+        words, times = words[order_of], times[order_of]
+        start = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        times = np.add.reduceat(times, start)
+        return pa.table({"word": words[start][times >= LEAST].view(np.int64), "n": times[times >= LEAST]})
 
     vocabulary = materialize(counts_of(1).repartition("word").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tasks = 1 + tokens // SUMMED_ROWS
     stored = longest = vocabulary.where(F.col("n") >= LEAST)
     for n in range(2, order + 1):
         bits = min(RECURRING_BITS, max(1 << 15, 1 << (32 * longest.count()).bit_length()))
         recurring = docs.sparkSession.sparkContext.broadcast(bitmap_of(longest, "word", bits))
         # The shuffle files of one length go before those of the next are written.
         with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            counts = counts_of(n, recurring).repartition(1 + tokens // SUMMED_ROWS, "word")
-            longest = materialize(counts.mapInArrow(recurring_of, "word long, n long"), "ngrams")
+            counts = counts_of(n, recurring).repartition(tasks, "part")
+            longest = materialize(counts.groupBy("part").applyInArrow(recurring_of, "word long, n long"), "ngrams")
         recurring.destroy()
         stored = stored.union(longest)
     n_filters = max(1, -(-stored.count() // (RANGE_ENTRIES // 8)))
 
+    def by_filter(batches):
+        def dealt():
+            words, times = map(np.concatenate, zip(*held))
+            part = (words % np.uint64(n_filters)).astype(np.int64)
+            order_of = np.argsort(part, kind="stable")
+            return _packed(words[order_of], times[order_of], part[order_of])
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append((batch["word"].to_numpy().view(np.uint64), batch["n"].to_numpy()))
+            rows += batch.num_rows
+            if rows >= DEALT_ROWS:
+                yield dealt()
+                held, rows = [], 0
+        if held:
+            yield dealt()
+
     def build(batch: pa.Table) -> pa.Table:
-        hashes = batch["word"].to_numpy().view(np.uint64)
-        levels = np.searchsorted(LEVELS, batch["n"].to_numpy(), "right")
+        hashes, times = _unpacked(batch)
+        levels = np.searchsorted(LEVELS, times, "right")
         entry = np.repeat(np.arange(len(hashes)), levels)
         level = np.arange(len(entry)) - np.repeat(np.cumsum(levels) - levels, levels)
         size = -(-len(entry) * BITS_PER_ENTRY // 64)
@@ -197,10 +236,7 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
             marks[64 * place + BIT_SETS[bits, probe]] = True
         return pa.table({"part": batch["part"][:1], "bits": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())})
 
-    # The remainder of the unsigned hash; signed longs need their upper half folded in.
-    low = F.pmod("word", F.lit(n_filters))
-    part = F.when(F.col("word") >= 0, low).otherwise(F.pmod(low + F.lit(2 ** 64 % n_filters), F.lit(n_filters))).cast("int")
-    filters = materialize(stored.withColumn("part", part).groupBy("part").applyInArrow(build, "part int, bits binary"), "filters")
+    filters = materialize(stored.mapInArrow(by_filter, PACKED).groupBy("part").applyInArrow(build, "part int, bits binary"), "filters")
     return LanguageModel(filters, n_filters, order, tokens, distinct, vocabulary)
 
 
@@ -288,9 +324,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = model.vocabulary.where(in_block == block).toArrow()
         words = known["word"].to_numpy().view(np.uint64)
         order_of = np.argsort(words)
-        table = context.broadcast((words[order_of], known["n"].to_numpy()[order_of]))
+        n = known["n"].to_numpy()[order_of]
+        table = context.broadcast((words[order_of], n.astype(np.min_scalar_type(n.max(initial=0)))))
 
         def scored(batches):
+            # Counting leaves memory with a worker, which would come on top of the model's.
+            pa.default_memory_pool().release_unused()
             words, n = table.value
             for batch in slices(batches, "text", 1 << 20):
                 tokens, first = _tokens(texts_of(batch.column("text")))
@@ -330,6 +369,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0
 
 
+@small_text_batches
 def run_language_model(spark: SparkSession, root: str) -> DataFrame:
     """Score the whole ``documents`` table by a model of nine tenths of it."""
     docs = read_table(spark, root, "documents")
